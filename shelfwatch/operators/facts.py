@@ -37,13 +37,14 @@ def history_order() -> list[Column]:
     return product_order() + [F.col("record_hash").asc_nulls_last()]
 
 
-def day_chunk(col: str = "collected_at") -> Column:
-    return F.to_date(F.col(col))
+def time_chunk(col: str = "collected_at") -> Column:
+    """The clock hour of a row: a chunk of a product's sequence for ``neighbour_values``."""
+    return F.date_trunc("hour", F.col(col))
 
 
 def with_previous_stock(staged: DataFrame) -> DataFrame:
     """Add ``prev_stock``: the stock of the product's previous row in time."""
-    return neighbour_values(staged, ["product_id"], product_order(), day_chunk(), ["stock"],
+    return neighbour_values(staged, ["product_id"], product_order(), time_chunk(), ["stock"],
                             "previous", {"stock": "prev_stock"})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,7 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        # A local master has one machine, whose disk every executor thread
+        # shares, so a fresh folder there is the shared folder.
+        path = tempfile.mkdtemp(prefix="shelfwatch-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -48,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/shelfwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared folder and return it with a short plan.
+
+    Used where a result is read more than once or where recomputing it after
+    a lost executor would repeat expensive parsing.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
