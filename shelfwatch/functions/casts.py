@@ -76,3 +76,48 @@ def typed(v: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return as_timestamp_ntz(v)
     return as_text(v)
+
+
+# Typed reads of JSON leaves parsed as text.  ``from_json`` with a string
+# leaf keeps a number's own text ("1999.0"), unescapes a string and gives
+# NULL for an absent key or a JSON null.
+_INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?([eE][+]?[0-9]+)?$"
+_NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def text_integer(t: Column, dtype: T.DataType) -> Column:
+    """An integral number or integer text ('12', 12, 12.0); anything else is NULL."""
+    s = F.trim(t)
+    whole = s.try_cast("decimal(38,0)")
+    exact = s.try_cast("decimal(38,10)")
+    return F.when(s.rlike(_INTEGRAL_TEXT) & (whole == exact), whole.try_cast(dtype.simpleString()))
+
+
+def text_decimal(t: Column, dtype: T.DecimalType) -> Column:
+    """A number or numeric text rounded half up to ``dtype``; anything else is NULL."""
+    s = F.trim(t)
+    return F.when(s.rlike(_NUMERIC_TEXT), s.try_cast(dtype.simpleString()))
+
+
+def text_boolean(t: Column) -> Column:
+    """true or false."""
+    return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
+
+
+def text_timestamp_ntz(t: Column) -> Column:
+    """ISO-8601 date-time text without a zone; the fraction is optional."""
+    ok = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$")
+    return F.when(ok, t.try_cast("timestamp_ntz"))
+
+
+def from_text(t: Column, dtype: T.DataType) -> Column:
+    """Dispatch a text leaf on the target type."""
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return text_integer(t, dtype)
+    if isinstance(dtype, T.DecimalType):
+        return text_decimal(t, dtype)
+    if isinstance(dtype, T.BooleanType):
+        return text_boolean(t)
+    if isinstance(dtype, T.TimestampNTZType):
+        return text_timestamp_ntz(t)
+    return t

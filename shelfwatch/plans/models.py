@@ -1,7 +1,85 @@
-"""Placeholder."""
+"""Publishing the models, running the declared checks, and the hourly run.
 
+``publish`` builds the staging relation and the five marts from a history,
+writes each to its own folder and registers it as a view by name.  The
+fact is written once and the marts are computed from the written copy, so
+the window over the history runs once per publish.
+"""
 
-def __getattr__(name):
-    def missing(spark, tables_dir):
-        raise NotImplementedError(name)
-    return missing
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwatch.operators import loads, marts, quality, staging
+from shelfwatch.operators.facts import price_facts
+from shelfwatch.session import run_dir
+from shelfwatch.sources.history import read_history
+from shelfwatch.sources.tables import listing_messages, listing_states
+
+# Published relation names, in publishing order.
+RELATIONS = ("stg_smartphones", "dim_sellers", "fct_smartphone_prices", "mart_sellers",
+             "mart_products_price_changed", "metrics")
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def publish(states: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the six relations below ``out_dir`` and register each as a view."""
+    staged = _write(staging.stage(states), f"{out_dir}/stg_smartphones")
+    dim = _write(marts.seller_dimension(staged), f"{out_dir}/dim_sellers")
+    facts = _write(price_facts(states), f"{out_dir}/fct_smartphone_prices")
+    published = {
+        "stg_smartphones": staged,
+        "dim_sellers": dim,
+        "fct_smartphone_prices": facts,
+        "mart_sellers": _write(marts.seller_scores(facts), f"{out_dir}/mart_sellers"),
+        "mart_products_price_changed": _write(marts.price_changes(facts), f"{out_dir}/mart_products_price_changed"),
+        "metrics": _write(marts.collection_metrics(facts), f"{out_dir}/metrics"),
+    }
+    for name, df in published.items():
+        df.createOrReplaceTempView(name)
+    return published
+
+
+def row_counts(published: dict[str, DataFrame]) -> DataFrame:
+    """(relation, rows) for each published relation; counts read from the written files."""
+    spark = next(iter(published.values())).sparkSession
+    rows = [(name, published[name].count()) for name in RELATIONS]
+    return spark.createDataFrame(rows, "relation string, rows bigint")
+
+
+def checks(published: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Run the eight declared checks on published relations and write the report.
+
+    Failures are reported, never raised, so publishing is not blocked.
+    """
+    report = quality.check_report(published["stg_smartphones"], published["dim_sellers"],
+                                  published["fct_smartphone_prices"])
+    return _write(report, f"{out_dir}/check_report")
+
+
+def publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and publish staging and the five marts; one row count per relation."""
+    return row_counts(publish(listing_states(spark, tables_dir), run_dir(spark, "publish")))
+
+
+def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight declared checks over models built from the history, written as a table."""
+    states = listing_states(spark, tables_dir)
+    staged = staging.stage(states)
+    published = {"stg_smartphones": staged, "dim_sellers": marts.seller_dimension(staged),
+                 "fct_smartphone_prices": price_facts(states)}
+    return checks(published, run_dir(spark, "checks"))
+
+
+def hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the hour's messages, publish the models, then run and write the checks."""
+    out = run_dir(spark, "hourly")
+    loads.load_messages(spark, listing_messages(spark, tables_dir), f"{out}/history", f"{out}/rejects",
+                        seed=listing_states(spark, tables_dir))
+    published = publish(read_history(spark, f"{out}/history"), f"{out}/models")
+    return checks(published, out).select("model", "column", "check", F.col("failures"))

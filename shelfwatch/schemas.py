@@ -54,10 +54,10 @@ MESSAGE_FIELDS = [
 ]
 MESSAGE_FIELD_NAMES = [name for name, _ in MESSAGE_FIELDS]
 
-# Wire schema of a message value: every leaf kept as a VARIANT so the JSON
-# kind (integer, decimal, string) survives until the typed cast.
+# Wire schema of a message value: every leaf read as text (a number keeps its
+# own digits) and cast afterwards, so one bad leaf never hides the others.
 MESSAGE_WIRE_SCHEMA = T.StructType(
-    [T.StructField(name, T.VariantType()) for name in MESSAGE_FIELD_NAMES]
+    [T.StructField(name, T.StringType()) for name in MESSAGE_FIELD_NAMES]
     + [T.StructField("_corrupt_record", T.StringType())]
 )
 

@@ -24,7 +24,6 @@ REJECT_REASONS = ("malformed", "missing_product_id", "missing_record_hash",
 DECODED_COLUMNS = (["partition", "offset", "timestamp", "malformed", "cast_errors"]
                    + MESSAGE_FIELD_NAMES)
 
-_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def value_text(value: Column) -> Column:
@@ -33,40 +32,48 @@ def value_text(value: Column) -> Column:
 
 
 def parse_values(messages: DataFrame) -> DataFrame:
-    """Parse each value against the declared wire schema (``_wire`` struct)."""
-    return messages.withColumn(
-        "_wire",
-        F.from_json(value_text(F.col("value")), MESSAGE_WIRE_SCHEMA,
-                    {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}),
-    )
+    """Parse each value once into text leaves, one column per field.
+
+    The parse sits inside a generator (``inline`` of a one-element array),
+    which filters cannot be pushed through, so later tests on the parsed
+    fields never re-run the JSON parser.  Adds ``malformed`` (value not
+    UTF-8 or not a JSON object) and ``_w_<field>``, the field's text, NULL
+    for a malformed value.
+    """
+    text = value_text(F.col("value"))
+    wire = F.from_json(text, MESSAGE_WIRE_SCHEMA,
+                       {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+    is_object = F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+    parsed = messages.select("*", F.inline(F.array(F.struct(wire.alias("_wire"), is_object.alias("_is_object")))))
+    malformed = ~F.col("_is_object") | F.col("_wire").isNull() | F.col("_wire._corrupt_record").isNotNull()
+    leaves = [F.when(~malformed, F.col("_wire")[name]).alias(f"_w_{name}") for name in MESSAGE_FIELD_NAMES]
+    return parsed.select(
+        *[c for c in messages.columns],
+        F.inline(F.array(F.struct(malformed.alias("malformed"), *leaves))))
 
 
 def decode_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed listing fields for every message.
 
-    Adds ``malformed`` (value not UTF-8 or not a JSON object), the 18 typed
-    fields, ``cast_errors`` (sorted names of present values that did not
-    cast), ``key_text`` and presence flags for the three required fields.
-    With ``distinct`` exact re-landed copies (same partition and offset)
-    count once; the decode runs first so the shuffle carries typed columns.
+    Adds ``malformed``, the 18 typed fields, ``cast_errors`` (sorted names
+    of present values that did not cast), ``key_text`` and presence flags
+    for the three required fields.  With ``distinct`` exact re-landed copies
+    (same partition and offset) count once.
     """
     parsed = parse_values(messages)
-    wire = F.col("_wire")
-    malformed = (value_text(F.col("value")).isNull() | wire.isNull()
-                 | wire["_corrupt_record"].isNotNull())
     cols = [
         F.col("partition"), F.col("offset"), F.col("timestamp"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
-        malformed.alias("malformed"),
+        F.col("malformed"),
     ]
     errors = []
     for name, dtype in MESSAGE_FIELDS:
-        leaf = F.when(~malformed, wire[name])
-        value = casts.typed(leaf, dtype)
-        errors.append(F.when(casts.is_present(leaf) & value.isNull(), F.lit(name)))
+        leaf = F.col(f"_w_{name}")
+        value = casts.from_text(leaf, dtype)
+        errors.append(F.when(leaf.isNotNull() & value.isNull(), F.lit(name)))
         cols.append(value.alias(name))
     for name in ("product_id", "record_hash", "collected_at"):
-        cols.append(casts.is_present(F.when(~malformed, wire[name])).alias(f"has_{name}"))
+        cols.append(F.col(f"_w_{name}").isNotNull().alias(f"has_{name}"))
     cols.append(F.array_sort(F.array_compact(F.array(*errors))).alias("cast_errors"))
     out = parsed.select(*cols)
     if distinct:
@@ -130,18 +137,3 @@ def unseen(batch: DataFrame, stored: DataFrame, keys=tuple(HISTORY_KEY)) -> Data
     batch_keys = batch.select(*keys).distinct()
     touched = stored.select(*keys).join(batch_keys, keys, "left_semi")
     return batch.join(touched, keys, "left_anti")
-
-
-def encode_messages(states: DataFrame) -> DataFrame:
-    """Keyed JSON messages: key = product id text, value = the 18 fields.
-
-    NULLs are written as ``null``; ``collected_at`` keeps microseconds.
-    """
-    value = F.to_json(
-        F.struct(*[F.col(c) for c in MESSAGE_FIELD_NAMES]),
-        {"ignoreNullFields": "false", "timestampNTZFormat": _TS_FORMAT},
-    )
-    return states.select(
-        F.encode(F.col("product_id").cast("string"), "UTF-8").alias("key"),
-        F.encode(value, "UTF-8").alias("value"),
-    )
