@@ -190,16 +190,28 @@ def seller_rename_history(states: DataFrame) -> DataFrame:
     return named.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("seller_id")))
 
 
-def approx_price_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate daily median and 90th percentile price, with the exact count.
-
-    ``percentile_approx`` keeps a bounded sketch per group and merges
-    partial sketches, and always returns a value from the data.
+def approx_price_quantiles(facts: DataFrame, slack: float = 0.01) -> DataFrame:
+    """Daily median and 90th-percentile price, each one of the day's prices.
+
+    Prices are first counted per (day, price): money has few distinct values
+    a day, so the running count that follows is a window over a day's
+    distinct prices, not over its rows.  For quantile q the answer is the
+    largest price whose at-or-below count stays within ``(q + slack) n + 1``
+    (the smallest price if none does), which keeps the rank within
+    ``slack`` of q even when prices tie.
     """
-    q = F.percentile_approx("price", [0.5, 0.9], accuracy)
-    return (facts.where(F.col("price").isNotNull()).groupBy(_day().alias("day"))
-            .agg(q.alias("_q"), F.count("price").alias("n"))
-            .select("day", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), "n"))
+    counted = (facts.where(F.col("price").isNotNull())
+               .groupBy(_day().alias("day"), "price").agg(F.count(F.lit(1)).alias("_c")))
+    running = Window.partitionBy("day").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.select("day", "price", F.sum("_c").over(running).alias("_at_or_below"),
+                            F.sum("_c").over(Window.partitionBy("day")).alias("n"))
+
+    def pick(q):
+        bound = (F.lit(q + slack) * F.col("n")) + F.lit(1)
+        return F.coalesce(F.max(F.when(F.col("_at_or_below") <= bound, F.col("price"))), F.min("price"))
+
+    return ranked.groupBy("day").agg(pick(0.5).alias("p50"), pick(0.9).alias("p90"),
+                                     F.first("n").cast("bigint").alias("n"))
 
 
 def price_anomalies(facts: DataFrame, spread: float = 5.0) -> DataFrame:
