@@ -1,8 +1,9 @@
-"""Typed reads of VARIANT leaves with explicit failure flags.
+"""Typed reads of JSON leaves parsed as text.
 
-Each helper returns ``(value, failed)``: ``value`` is the typed value or
-NULL, and ``failed`` is true when a present, non-null leaf could not be
-read as that type (the leaf's name then belongs in ``cast_errors``).
+``from_json`` with a string leaf keeps a number's own text ("1999.0"),
+unescapes a string and gives NULL for an absent key or a JSON null.  Each
+helper returns the typed value, or NULL when the text does not read as
+that type; the caller records the failure.
 """
 
 from __future__ import annotations
@@ -11,76 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-
-
-def is_present(v: Column) -> Column:
-    """True for a leaf that exists and is not JSON null."""
-    return v.isNotNull() & (F.schema_of_variant(v) != "VOID")
-
-
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def as_integer(v: Column, dtype: T.DataType) -> Column:
-    """An integral JSON number or integer text; anything else fails."""
-    kind = _kind(v)
-    name = dtype.simpleString()
-    from_number = F.try_variant_get(v, "$", name)
-    as_dec = F.try_variant_get(v, "$", "decimal(38,0)")
-    exact_dec = F.try_variant_get(v, "$", "decimal(38,18)")
-    return (
-        F.when(kind.isin(*_INTEGER_KINDS), from_number)
-        .when(kind.startswith("DECIMAL") & (exact_dec == as_dec), from_number)
-        .when((kind == "STRING") & F.try_variant_get(v, "$", "string").rlike(_INTEGER_TEXT),
-              F.trim(F.try_variant_get(v, "$", "string")).try_cast(name))
-    )
-
-
-def as_decimal(v: Column, dtype: T.DecimalType) -> Column:
-    """A JSON number or numeric text, rounded half up to ``dtype``."""
-    kind = _kind(v)
-    name = dtype.simpleString()
-    return (
-        F.when(kind.isin(*_INTEGER_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"),
-               F.try_variant_get(v, "$", name))
-        .when(kind == "STRING", F.trim(F.try_variant_get(v, "$", "string")).try_cast(name))
-    )
-
-
-def as_boolean(v: Column) -> Column:
-    """JSON true or false only."""
-    return F.when(_kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-
-
-def as_timestamp_ntz(v: Column) -> Column:
-    """ISO-8601 text without a zone; the fraction is optional."""
-    return F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "string").try_cast("timestamp_ntz"))
-
-
-def as_text(v: Column) -> Column:
-    """Strings as given; other scalars as their JSON text."""
-    return F.try_variant_get(v, "$", "string")
-
-
-def typed(v: Column, dtype: T.DataType) -> Column:
-    """Dispatch on the target type."""
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return as_integer(v, dtype)
-    if isinstance(dtype, T.DecimalType):
-        return as_decimal(v, dtype)
-    if isinstance(dtype, T.BooleanType):
-        return as_boolean(v)
-    if isinstance(dtype, T.TimestampNTZType):
-        return as_timestamp_ntz(v)
-    return as_text(v)
-
-
-# Typed reads of JSON leaves parsed as text.  ``from_json`` with a string
-# leaf keeps a number's own text ("1999.0"), unescapes a string and gives
-# NULL for an absent key or a JSON null.
 _INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?([eE][+]?[0-9]+)?$"
 _NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
