@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.ordering import order_key
 from shelfwatch.operators.sequence import neighbour_values
 from shelfwatch.operators.staging import staged_wide
 
@@ -45,7 +46,7 @@ def time_chunk(col: str = "collected_at") -> Column:
 def with_previous_stock(staged: DataFrame) -> DataFrame:
     """Add ``prev_stock``: the stock of the product's previous row in time."""
     return neighbour_values(staged, ["product_id"], product_order(), time_chunk(), ["stock"],
-                            "previous", {"stock": "prev_stock"})
+                            "previous", {"stock": "prev_stock"}, order_key=order_key())
 
 
 def estimated_sales(stock: Column, prev_stock: Column) -> Column:

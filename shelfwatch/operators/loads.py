@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.pyjson import fingerprint_from_typed
 from shelfwatch.operators.facts import history_order, price_facts, time_chunk
-from shelfwatch.operators.ordering import last_row
+from shelfwatch.operators.ordering import last_row, order_key
 from shelfwatch.operators.sequence import neighbour_values, position_in_sequence
 from shelfwatch.schemas import HISTORY_COLUMNS
 from shelfwatch.session import cut_lineage
@@ -114,7 +114,7 @@ def state_intervals(states: DataFrame) -> DataFrame:
     """Every state with the interval until the product's next state."""
     order = history_order()
     nxt = neighbour_values(states, ["product_id"], order, time_chunk(), ["collected_at"], "next",
-                           {"collected_at": "valid_to"})
+                           {"collected_at": "valid_to"}, order_key=order_key(with_digest=True))
     ranked = position_in_sequence(nxt, ["product_id"], order, time_chunk(), "version")
     return ranked.select("product_id", "record_hash", "price", "stock", "seller_id",
                          F.col("collected_at").alias("valid_from"), "valid_to",

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 def neighbour_values(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
                      cols: list[str], direction: str = "previous",
-                     names: dict[str, str] | None = None) -> DataFrame:
+                     names: dict[str, str] | None = None, order_key: Column | None = None) -> DataFrame:
     """Add each row's previous (or next) values of ``cols`` within its key.
 
     ``order`` must sort rows totally within a key for a defined result, and
     ``chunk`` must be non-decreasing along ``order``.  NULL values are passed
     on, not skipped.  ``names`` maps a column to its output name (default
-    ``prev_<col>`` or ``next_<col>``).
+    ``prev_<col>`` or ``next_<col>``).  ``order_key`` is a struct that sorts
+    like ``order``; with it each chunk's border row is found by an
+    aggregate (partial, no sort) instead of a second window pass.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
@@ -35,24 +37,28 @@ def neighbour_values(df: DataFrame, keys: list[str], order: list[Column], chunk:
 
     d = df.withColumn("_chunk", chunk)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    whole_chunk = Window.partitionBy(*keys, "_chunk")
-    d = (d.withColumn("_pos", F.row_number().over(in_chunk))
-         .withColumn("_size", F.count(F.lit(1)).over(whole_chunk)))
+    # The row at the chunk's open end has no neighbour inside the chunk.
+    d = d.withColumn("_open", step(F.lit(1)).over(in_chunk).isNull())
     for c in cols:
         d = d.withColumn(f"_in_{c}", step(F.col(c)).over(in_chunk))
 
     # The border row of each chunk: last for 'previous', first for 'next'.
-    border = (F.col("_pos") == F.col("_size")) if direction == "previous" else (F.col("_pos") == 1)
-    edge = d.where(border).select(*keys, "_chunk", *[F.col(c).alias(f"_edge_{c}") for c in cols])
+    if order_key is not None:
+        pick = F.max_by if direction == "previous" else F.min_by
+        edge = (df.withColumn("_chunk", chunk).groupBy(*keys, "_chunk")
+                .agg(pick(F.struct(*[F.col(c) for c in cols]), order_key).alias("_e"))
+                .select(*keys, "_chunk", *[F.col(f"_e.{c}").alias(f"_edge_{c}") for c in cols]))
+    else:
+        other_end = (F.lead if direction == "previous" else F.lag)(F.lit(1)).over(in_chunk).isNull()
+        edge = d.where(other_end).select(*keys, "_chunk", *[F.col(c).alias(f"_edge_{c}") for c in cols])
     across = Window.partitionBy(*keys).orderBy("_chunk")
     carry = edge.select(*keys, "_chunk",
                         *[step(F.col(f"_edge_{c}")).over(across).alias(f"_carry_{c}") for c in cols])
 
     d = d.join(carry, [*keys, "_chunk"], "left")
-    first = (F.col("_pos") == 1) if direction == "previous" else (F.col("_pos") == F.col("_size"))
     for c in cols:
-        d = d.withColumn(names[c], F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_in_{c}")))
-    helper = ["_chunk", "_pos", "_size"] + [f"_in_{c}" for c in cols] + [f"_carry_{c}" for c in cols]
+        d = d.withColumn(names[c], F.when(F.col("_open"), F.col(f"_carry_{c}")).otherwise(F.col(f"_in_{c}")))
+    helper = ["_chunk", "_open"] + [f"_in_{c}" for c in cols] + [f"_carry_{c}" for c in cols]
     return d.drop(*helper)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import is_accessory
 from shelfwatch.operators.facts import product_order, time_chunk
-from shelfwatch.operators.ordering import first_row, last_row
+from shelfwatch.operators.ordering import first_row, last_row, order_key
 from shelfwatch.operators.sequence import neighbour_values
 
 US_PER_DAY = 86_400 * 1_000_000
@@ -63,7 +63,8 @@ def seller_market_share(daily: DataFrame) -> DataFrame:
 def with_previous_price(facts: DataFrame) -> DataFrame:
     """Add the previous row's price and time, in product order."""
     return neighbour_values(facts, ["product_id"], product_order(), time_chunk(), ["price", "collected_at"],
-                            "previous", {"price": "prev_price", "collected_at": "prev_collected_at"})
+                            "previous", {"price": "prev_price", "collected_at": "prev_collected_at"},
+                            order_key=order_key())
 
 
 def price_drop_events(facts: DataFrame, threshold: float = 0.10) -> DataFrame:
