@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import bpe, classifier, decontaminate, fingerprints, quality, sequences, toxicity, url_terms
+from shelfwatch.llm import bpe, classifier, decontaminate, fingerprints, quality, sequences, substrings, toxicity, url_terms
 from shelfwatch.session import run_dir
 from shelfwatch.sources.tables import read_table
 
@@ -103,3 +103,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without its 20-word windows that occur earlier in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = substrings.repeated_words(docs)
+    found = found.select("doc_id", "text", substrings.kept_text("text", "repeated").alias("kept"))
+
+    def split(text: str) -> Column:
+        return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")
+
+    n_words = F.size(split("text")).cast("long")
+    return found.select(
+        "doc_id", n_words.alias("n_words"), (n_words - F.size(split("kept"))).alias("n_removed"),
+        F.sha2(F.array_join(split("kept"), " "), 256).alias("kept_sha256"))
