@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import bpe, classifier, decontaminate, fingerprints, quality, sequences, substrings, toxicity, url_terms
+from shelfwatch.llm import bpe, classifier, decontaminate, fingerprints, quality, sequences, substrings, suffixes, toxicity, url_terms
 from shelfwatch.session import run_dir
 from shelfwatch.sources.tables import read_table
 
@@ -118,3 +118,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", n_words.alias("n_words"), (n_words - F.size(split("kept"))).alias("n_removed"),
         F.sha2(F.array_join(split("kept"), " "), 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without all 400-byte strings that occur elsewhere too."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = suffixes.repeated_bytes(docs)
+    found = found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                         suffixes.kept_bytes("text", "repeated").alias("kept"))
+    return found.select("doc_id", "n_bytes", F.col("kept.n_removed").alias("n_removed"), F.col("kept.n_spans").alias("n_spans"),
+                        F.sha2(F.col("kept.bytes"), 256).alias("kept_sha256"))

@@ -49,16 +49,20 @@ def stretches(grams: np.ndarray, first: np.ndarray, gram: int, window: int) -> t
     return seeds[starts], starts, counts
 
 
-def seed_rows(grams: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray], gram: int, window: int) -> np.ndarray:
-    """The seeds to count: one for each stretch, two if its seed occurs again inside it, as in a text that loops."""
+def seed_places(grams: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray], gram: int, window: int) -> np.ndarray:
+    """How often each stretch has its seed; more than once where a text loops, so that windows may recur inside."""
     seeds, starts, counts = found
     lengths = counts + window - gram
     ends = np.cumsum(lengths)
     if not len(ends):
-        return seeds.view(np.int64)
+        return ends
     at = np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)
-    same = np.add.reduceat(grams[at] == np.repeat(seeds, lengths), ends - lengths, dtype=np.int64)
-    return np.repeat(seeds, np.minimum(same, 2)).view(np.int64)
+    return np.add.reduceat(grams[at] == np.repeat(seeds, lengths), ends - lengths, dtype=np.int64)
+
+
+def seed_rows(grams: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray], gram: int, window: int) -> np.ndarray:
+    """The seeds to count: one for each stretch, two if windows may recur inside it."""
+    return np.repeat(found[0], np.minimum(seed_places(grams, found, gram, window), 2)).view(np.int64)
 
 
 def repeated_seeds(seeds: DataFrame) -> np.ndarray:
