@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import bpe, classifier, decontaminate, fingerprints, quality, sequences, substrings, suffixes, toxicity, url_terms
+from shelfwatch.llm import bpe, classifier, decontaminate, fingerprints, near_duplicates, quality, sequences, substrings, suffixes, toxicity, url_terms
 from shelfwatch.session import run_dir
 from shelfwatch.sources.tables import read_table
 
@@ -128,3 +128,9 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
                          suffixes.kept_bytes("text", "repeated").alias("kept"))
     return found.select("doc_id", "n_bytes", F.col("kept.n_removed").alias("n_removed"), F.col("kept.n_spans").alias("n_spans"),
                         F.sha2(F.col("kept.bytes"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of each document among those whose two-word shingles are at least 80 % alike."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_duplicates.near_duplicates(docs, size=2).select("doc_id", "n_shingles", "component_id", "kept")

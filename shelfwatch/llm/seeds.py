@@ -65,17 +65,22 @@ def seed_rows(grams: np.ndarray, found: tuple[np.ndarray, np.ndarray, np.ndarray
     return np.repeat(found[0], np.minimum(seed_places(grams, found, gram, window), 2)).view(np.int64)
 
 
-def repeated_seeds(seeds: DataFrame) -> np.ndarray:
-    """Bits of all values that occur more than once in the column ``seed``."""
-    again = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select(F.pmod("seed", F.lit(BITS)).alias("bit"))
-    parts = again.groupBy(F.floor(F.col("bit") / _BITMAP).alias("part")).agg(
+def bits_of(values: DataFrame, column: str) -> np.ndarray:
+    """Bits of all values of a 64-bit column."""
+    bits = values.select(F.pmod(column, F.lit(BITS)).alias("bit"))
+    parts = bits.groupBy(F.floor(F.col("bit") / _BITMAP).alias("part")).agg(
         F.bitmap_construct_agg(F.col("bit") % _BITMAP).alias("bits")).toArrow()
     found = np.zeros((BITS // _BITMAP, _BITMAP // 8), np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        found[part] = np.frombuffer(bits, np.uint8)
+    for part, own in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        found[part] = np.frombuffer(own, np.uint8)
     return found.ravel()
 
 
+def repeated_seeds(seeds: DataFrame) -> np.ndarray:
+    """Bits of all values that occur more than once in the column ``seed``."""
+    return bits_of(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"), "seed")
+
+
 def noted(bits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Whether each seed may be a repeated one."""
     at = seeds.astype(np.int64) % BITS
