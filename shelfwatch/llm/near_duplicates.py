@@ -30,7 +30,7 @@ from shelfwatch.session import run_dir
 BANDS, ROWS = 32, 5
 #: Signatures of sets that are 80 % alike agree on fewer than this share once in some hundred thousand pairs.
 LEAST_AGREEMENT = 0.66
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 
 _random = np.random.default_rng(90210)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,7 +92,7 @@ def _nodes(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _contents(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``signature`` (low halves of 32 bits of the minima) and whole set of the wanted nodes."""
+    """``signature`` (the low 16 bits of each minimum) and whole set of the wanted nodes."""
     bits = rows.sparkSession.sparkContext.broadcast(bits_of(wanted, "node"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,7 @@ def _contents(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 nodes = [n for n in nodes[noted(bits.value, nodes)].tolist() if n not in done] if len(nodes) else []
                 done.update(nodes)
                 if nodes:
-                    brief = (signatures([own[n] for n in nodes]) >> np.uint64(48)).astype(np.uint16)
+                    brief = signatures([own[n] for n in nodes]).astype(np.uint16)
                     yield pa.record_batch({"node": nodes, "signature": pa.array([b.tobytes() for b in brief], pa.binary()),
                                            "shingles": pa.array([own[n].tobytes() for n in nodes], pa.binary())})
 
@@ -112,24 +112,22 @@ def _contents(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return found.dropDuplicates(["node"])
 
 
-def _alike(percent: int) -> Column:
+def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets' intersection is at least ``percent`` of their union."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate([a, b]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
 
+def _alike(percent: int) -> Column:
     @F.arrow_udf("boolean")
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            total = len(x) + len(y)
-            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                out.append(False)
-                continue
-            both = np.sort(np.concatenate([x, y]))
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= percent * (total - common))
-        return pa.array(out, pa.bool_())
-
-    return alike("shingles_a", "shingles_b")
+    def check(a: pa.Array, b: pa.Array) -> pa.Array:
+        sets = ((np.frombuffer(v.as_buffer(), np.uint64) for v in pair) for pair in zip(a, b))
+        return pa.array([alike(x, y, percent) for x, y in sets], pa.bool_())
+
+    return check("shingles_a", "shingles_b")
 
 
 def _links(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
@@ -139,31 +137,35 @@ def _links(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
         _alike(percent)).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, contents: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, aren't connected yet and have like signatures."""
+def _bridges(members: DataFrame, labels: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Pairs of components (``a``, ``b``) with a link between nodes that share a bucket."""
     placed = members.select("band", "node").join(labels, "node")
     sizes = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"),
                                      F.count("*").alias("parts")).where("parts > 1 and size > 2")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    rows = placed.join(main, "band").join(contents.select("node", "signature"), "node").withColumn("blocks", blocks)
+    rows = placed.join(main, "band").join(contents, "node").withColumn("blocks", blocks)
     every = rows.withColumn("block", F.pmod(F.hash("node"), F.col("blocks"))).withColumn("asks", F.lit(False))
     queries = rows.where("label <> main").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True))
-    columns = ["band", "block", "asks", "node", "label", "signature"]
+    columns = ["band", "block", "asks", "label", "signature", "shingles"]
 
     def compare(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        node, label = table["node"].to_numpy(), table["label"].to_numpy()
-        brief = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(node), -1)
-        a, b = [], []
+        asks, label = table["asks"].to_numpy(), table["label"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        brief = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(label), -1)
+        # a pair that shares several buckets is compared in the first of them only
+        band = int(np.argmax((brief == brief[0]).reshape(-1, BANDS, ROWS).all((0, 2))))
+        found: set[tuple[int, int]] = set()
         for i in np.flatnonzero(asks).tolist():
-            near = ~asks & (label != label[i])
-            near[near] = (brief[near] == brief[i]).mean(1) >= LEAST_AGREEMENT
-            b.append(node[near])
-            a.append(np.full(len(b[-1]), node[i]))
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            near = np.flatnonzero(~asks & (label != label[i]))
+            same = brief[near] == brief[i]
+            first = same.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band
+            for j in near[first & (same.mean(1) >= LEAST_AGREEMENT)].tolist():
+                pair = (min(label[i], label[j]), max(label[i], label[j]))
+                if pair not in found and alike(sets[i], sets[j], percent):
+                    found.add(pair)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return every.select(columns).union(queries.select(columns)).groupBy("band", "block").applyInArrow(
         compare, "a long, b long").distinct()
@@ -196,10 +198,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     # nodes without links take part as their own component
     alone = members.select(F.col("node").alias("a"), F.col("node").alias("b")).distinct()
     labels = written(components(links.union(alone)), "labels")
-    more = _links(_open_pairs(members, labels, contents), contents, percent)
-    bridges = more.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b").select(
-        F.col("la").alias("a"), F.col("lb").alias("b"))
-    merged = components(written(bridges.distinct(), "bridges")).toDF("label", "final")
+    bridges = written(_bridges(members, labels, contents, percent), "bridges")
+    merged = components(bridges).toDF("label", "final")
     labels = labels.join(merged, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
 
     labelled = nodes.drop("bands").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
