@@ -100,7 +100,7 @@ def following_bucket(buckets: DataFrame, widths: tuple[int, ...] = (1024, 1024))
 
 
 def with_next_text(docs: DataFrame, id_col: str, text_col: str, extra: Column, width: int = 32) -> DataFrame:
-    """``id``, ``text``, ``extra`` and the text of the next document in descending id order, ``next_text``.
+    """``id``, ``text``, ``extra`` (computed from ``text``) and both of the next document in descending id order, ``next``.
 
     The last document is followed by the first. Equal ids are ordered by text; null ids come last.
     Texts are shuffled once, by ranges of ``width`` ids; only the first text of each range moves again.
@@ -112,6 +112,8 @@ def with_next_text(docs: DataFrame, id_col: str, text_col: str, extra: Column, w
     order = Window.partitionBy("bucket").orderBy(F.desc("key"), F.desc("text"))
     heads = rows.groupBy("bucket").agg(F.max(F.struct("key", "text"))["text"].alias("head"))
     links = following_bucket(rows.select("bucket").distinct())
-    after = links.join(heads.withColumnRenamed("bucket", "following"), "following").select("bucket", "head")
-    own = rows.withColumn("extra", extra).withColumn("lead", F.lead("text").over(order))
-    return own.join(after, "bucket").select("id", "text", "extra", F.coalesce("lead", "head").alias("next_text"))
+    heads = heads.select(F.col("bucket").alias("following"), F.col("head").alias("text"))
+    heads = heads.select("following", F.struct("text", extra.alias("extra")).alias("head"))
+    after = links.join(heads, "following").select("bucket", "head")
+    own = rows.withColumn("extra", extra).withColumn("lead", F.lead(F.struct("text", "extra")).over(order))
+    return own.join(after, "bucket").select("id", "text", "extra", F.coalesce("lead", "head").alias("next"))

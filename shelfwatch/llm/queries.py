@@ -93,11 +93,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = fingerprints.with_next_text(docs, "doc_id", "text", fingerprints.fingerprint(F.col("text"), lexicon))
     n_chars = F.char_length("text")
     half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half))
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next.text", F.lit(1), half))
     prints = rows.select(
         F.col("id").alias("doc_id"), n_chars.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
         F.col("extra").alias("own"), fingerprints.fingerprint(edited, lexicon).alias("edited"),
-        fingerprints.fingerprint(F.col("next_text"), lexicon).alias("next"))
+        F.col("next.extra").alias("next"))
     return prints.select(
         "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"),
         fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"),
