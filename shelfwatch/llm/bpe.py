@@ -31,7 +31,7 @@ from shelfwatch.llm.words import pieces
 #: Encoded words that a worker keeps between batches; beyond it the memory starts anew.
 MEMORY_WORDS = 300_000
 #: Text that is encoded at once; more finds more words that repeat, and takes more memory.
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 12 << 20
 
 #: Python's split() also cuts at these four controls, which Unicode doesn't count as white space.
 _CONTROLS = regex.compile("[\x1c-\x1f]")
@@ -61,8 +61,10 @@ class Numbers(dict):
 def gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Values of these rows of a ragged array, one after the other, and each row's length."""
     lengths = offsets[rows + 1] - offsets[rows]
-    ends = np.cumsum(lengths)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(offsets[rows] - ends + lengths, lengths)], lengths
+    ends = np.cumsum(lengths, dtype=np.int32)
+    at = np.repeat(offsets[rows] - ends + lengths, lengths)
+    at += np.arange(len(at), dtype=np.int32)
+    return values[at], lengths
 
 
 class Vocabulary:
@@ -81,8 +83,8 @@ class Vocabulary:
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         letters, end = byte_letters(), model["end_of_word_suffix"]
-        self._inner = np.array([ids[c] for c in letters], np.int64)
-        self._last = np.array([ids[c + end] for c in letters], np.int64)
+        self._inner = np.array([ids[c] for c in letters], np.int32)
+        self._last = np.array([ids[c + end] for c in letters], np.int32)
         # a pair is known by its two ids in one integer; merges are in ascending rank
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self._merges = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
@@ -109,7 +111,7 @@ class Vocabulary:
 
     def forget(self) -> None:
         """Start with an empty memory: word numbers, and the ids of word i at offsets i to i + 1."""
-        self.memory, self.ids, self.offsets = Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.memory, self.ids, self.offsets = Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int32)
 
     def learn(self) -> None:
         """Encode the words that were numbered since the last call, all in one pass."""
@@ -118,9 +120,9 @@ class Vocabulary:
             return
         numbers = Numbers()
         cut = [self.parts(w) for w in fresh]
-        parts = np.fromiter((numbers[p] for own in cut for p in own), np.int64)
+        parts = np.fromiter((numbers[p] for own in cut for p in own), np.int32)
         ids, lengths = gather(*self.encode_pieces(list(numbers)), parts)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(own) for own in cut])]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(own) for own in cut])].astype(np.int32)
         self.offsets = np.concatenate([self.offsets, ends + self.offsets[-1]])
         self.ids = np.concatenate([self.ids, ids])
 
@@ -129,15 +131,15 @@ class Vocabulary:
         if len(self.memory) > MEMORY_WORDS:
             self.forget()
         number = self.memory.__getitem__
-        found = [np.fromiter(map(number, split_words(t)), np.int64) for t in texts]
+        found = [np.fromiter(map(number, split_words(t)), np.int32) for t in texts]
         self.learn()
         bounds = np.concatenate([[0], np.cumsum([len(f) for f in found])])
-        ids, lengths = gather(self.ids, self.offsets, np.concatenate([np.zeros(0, np.int64), *found]))
+        ids, lengths = gather(self.ids, self.offsets, np.concatenate([np.zeros(0, np.int32), *found]))
         return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[bounds])
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair's merge, -1 where there is none."""
-        pairs = left << 20 | right
+        pairs = left.astype(np.int64) << 20 | right
         at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
         return np.where(self._pairs[at] == pairs, self._ranks[at], -1)
 
@@ -151,11 +153,11 @@ class Vocabulary:
         bounds = np.concatenate([[0], np.cumsum([len(e) for e in encoded])])
         n, none = len(data), (1 << 20) - 1
         # position n stands for "beyond the piece": no pair has its symbol
-        symbols = np.append(self._inner[data], none)
+        symbols = np.append(self._inner[data], np.int32(none))
         symbols[bounds[1:] - 1] = self._last[data[bounds[1:] - 1]]
-        following, before = np.arange(1, n + 2), np.arange(-1, n)
+        following, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         following[bounds[1:] - 1] = following[n] = before[bounds] = n
-        piece = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        piece = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
 
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -173,7 +175,7 @@ class Vocabulary:
                     heapq.heappush(active, rank)
                 places[rank].append(positions[a:b])
 
-        index(np.arange(n))
+        index(np.arange(n, dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self._merges[rank]
@@ -199,7 +201,7 @@ class Vocabulary:
             index(np.concatenate([i, h[h < n]]))
         alive = symbols[:n] >= 0
         symbols[bounds[special]] = [self.special[t] for t in names]
-        return symbols[:n][alive].astype(np.int32), np.concatenate([[0], np.cumsum(alive)])[bounds]
+        return symbols[:n][alive], np.concatenate([[0], np.cumsum(alive)])[bounds].astype(np.int32)
 
 
 @lru_cache(maxsize=2)

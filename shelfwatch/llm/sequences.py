@@ -50,7 +50,7 @@ class LibraryVocabulary(Vocabulary):
                 letters = text if text.isascii() and text.isalnum() else "".join([self._letters[b] for b in text.encode()])
                 ids.extend([t.id for t in self._model.tokenize(letters)])
             offsets.append(len(ids))
-        return np.array(ids, np.int32), np.array(offsets)
+        return np.array(ids, np.int32), np.array(offsets, np.int32)
 
 
 @lru_cache(maxsize=1)
