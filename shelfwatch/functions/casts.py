@@ -12,6 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
+def only_value(text: Column, schema: T.StructType) -> Column:
+    """The one JSON object that a text consists of, or NULL.
+
+    Read as the only element of an array: Spark's parser stops after the
+    first value of a text, but not after an element, so text that follows
+    the object makes it invalid, as JSON requires.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
 _INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?([eE][+]?[0-9]+)?$"
 _NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -22,11 +22,11 @@ def seller_edges(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("seller_id").isNotNull()).select("product_id", "seller_id").distinct()
 
 
-def seller_components(facts: DataFrame, max_rounds: int = 100) -> DataFrame:
+def seller_components(facts: DataFrame) -> DataFrame:
     """One row per seller: the smallest seller id of its component and the component size."""
     edges = cut_lineage(seller_edges(facts))
     labels = cut_lineage(edges.select("seller_id").distinct().withColumn("component", F.col("seller_id")))
-    for _ in range(max_rounds):
+    while True:
         product_label = (edges.join(labels, "seller_id")
                          .groupBy("product_id").agg(F.min("component").alias("product_component")))
         proposed = (edges.join(product_label, "product_id")
@@ -39,7 +39,5 @@ def seller_components(facts: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"seller components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("seller_id", "component", "size")

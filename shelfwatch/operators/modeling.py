@@ -21,7 +21,7 @@ def sales_forecast(facts: DataFrame, history_days: int = 28, horizon: int = 7) -
     days without sales counting as 0, and clipped at 0 when projected.
     Only days with sales are stored: the zero days enter the fit through
     closed-form sums over the fixed window, so no seller-by-day grid is
-    built.  Sellers with no fact row in the window get no forecast.
+    built.  A seller without sales in the window gets a forecast of 0.
     """
     daily = daily_sales_by_seller(facts.where(F.col("seller_id").isNotNull()))
     end = daily.agg(F.max("day").alias("_end"))
@@ -30,7 +30,7 @@ def sales_forecast(facts: DataFrame, history_days: int = 28, horizon: int = 7) -
     t2_sum = (n - 1) * n * (2 * n - 1) / 6
     in_window = (daily.crossJoin(F.broadcast(end))
                  .withColumn("_t", (history_days - 1) - F.datediff("_end", "day"))
-                 .where(F.col("_t") >= 0))
+                 .withColumn("units", F.when(F.col("_t") >= 0, F.col("units")).otherwise(0)))
     fit = in_window.groupBy("seller_id").agg(
         F.sum(F.col("units").cast("double")).alias("_sy"),
         F.sum(F.col("units").cast("double") * F.col("_t")).alias("_sty"),
@@ -82,7 +82,10 @@ PATH_FEATURES = ["change_pct", "max_rise_pct", "max_fall_pct", "trend_pct", "cha
 
 
 def price_trajectory_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster products by the shape of their daily price paths (k-means on scaled features)."""
+    """Cluster products by the shape of their daily price paths (k-means on scaled features).
+
+    Products with a price on fewer than two days have no path; they are in cluster -1.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -94,9 +97,9 @@ def price_trajectory_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> Da
         KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed, maxIter=50),
     ])
     model = pipeline.fit(features)
-    return model.transform(features).select(
-        "product_id", F.col("cluster").cast("int").alias("cluster"), "days", "first_price", "last_price",
-        *PATH_FEATURES)
+    clustered = model.transform(features).select("product_id", "cluster", "days", "first_price", "last_price", *PATH_FEATURES)
+    return facts.select("product_id").distinct().join(clustered, "product_id", "left").withColumn(
+        "cluster", F.coalesce("cluster", F.lit(-1)).cast("int"))
 
 
 # Accented letters folded to their base letter when matching model names,
@@ -132,14 +135,14 @@ def model_key(title: Column) -> Column:
 def same_model_matching(staged: DataFrame) -> DataFrame:
     """Current listings of one phone model offered by two or more sellers.
 
-    Each (product, seller) is represented by its latest staged row; the
+    Each product is represented by its latest staged row, so one that changed
+    seller is only its present seller's offer; the
     groups are summarised with one aggregate per model key and joined back,
     so no group's listings are collected together.
     """
-    latest = (staged.where(F.col("seller_id").isNotNull())
-              .groupBy("product_id", "seller_id")
-              .agg(last_row(["title", "brand", "price", "seller_name", "collected_at"]).alias("_r"))
-              .select("product_id", "seller_id", "_r.*")
+    latest = (staged.groupBy("product_id")
+              .agg(last_row(["seller_id", "title", "brand", "price", "seller_name", "collected_at"]).alias("_r"))
+              .select("product_id", "_r.*").where(F.col("seller_id").isNotNull())
               .withColumn("model_key", model_key(F.col("title"))))
     groups = latest.groupBy("model_key").agg(
         F.count_distinct("seller_id").alias("sellers"), F.count_distinct("product_id").alias("products"),

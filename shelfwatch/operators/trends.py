@@ -197,9 +197,8 @@ def approx_price_quantiles(facts: DataFrame, slack: float = 0.01) -> DataFrame:
     Prices are first counted per (day, price): money has few distinct values
     a day, so the running count that follows is a window over a day's
     distinct prices, not over its rows.  For quantile q the answer is the
-    largest price whose at-or-below count stays within ``(q + slack) n + 1``
-    (the smallest price if none does), which keeps the rank within
-    ``slack`` of q even when prices tie.
+    smallest price whose at-or-below count reaches ``(q - slack) n``, which
+    is within ``slack`` of q, and a true quantile where prices tie.
     """
     counted = (facts.where(F.col("price").isNotNull())
                .groupBy(_day().alias("day"), "price").agg(F.count(F.lit(1)).alias("_c")))
@@ -208,8 +207,7 @@ def approx_price_quantiles(facts: DataFrame, slack: float = 0.01) -> DataFrame:
                             F.sum("_c").over(Window.partitionBy("day")).alias("n"))
 
     def pick(q):
-        bound = (F.lit(q + slack) * F.col("n")) + F.lit(1)
-        return F.coalesce(F.max(F.when(F.col("_at_or_below") <= bound, F.col("price"))), F.min("price"))
+        return F.min(F.when(F.col("_at_or_below") >= F.lit(q - slack) * F.col("n"), F.col("price")))
 
     return ranked.groupBy("day").agg(pick(0.5).alias("p50"), pick(0.9).alias("p90"),
                                      F.first("n").cast("bigint").alias("n"))

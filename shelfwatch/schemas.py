@@ -58,7 +58,6 @@ MESSAGE_FIELD_NAMES = [name for name, _ in MESSAGE_FIELDS]
 # own digits) and cast afterwards, so one bad leaf never hides the others.
 MESSAGE_WIRE_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in MESSAGE_FIELD_NAMES]
-    + [T.StructField("_corrupt_record", T.StringType())]
 )
 
 # Kafka-shaped message rows, as landed in a topic folder.
@@ -85,7 +84,6 @@ PAGE_ROW_SCHEMA = T.StructType([
 PAGE_BODY_SCHEMA = T.StructType([
     T.StructField("data", T.VariantType()),
     T.StructField("meta", T.VariantType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 _V = T.VariantType()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import casts
+from shelfwatch.functions.casts import only_value
 from shelfwatch.schemas import HISTORY_KEY, MESSAGE_FIELDS, MESSAGE_FIELD_NAMES, MESSAGE_WIRE_SCHEMA
 
 # Arrival order of the feed: broker time, then partition, then offset.
@@ -41,11 +42,10 @@ def parse_values(messages: DataFrame) -> DataFrame:
     for a malformed value.
     """
     text = value_text(F.col("value"))
-    wire = F.from_json(text, MESSAGE_WIRE_SCHEMA,
-                       {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    is_object = F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-    parsed = messages.select("*", F.inline(F.array(F.struct(wire.alias("_wire"), is_object.alias("_is_object")))))
-    malformed = ~F.col("_is_object") | F.col("_wire").isNull() | F.col("_wire._corrupt_record").isNotNull()
+    is_object = F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+    parsed = messages.select("*", F.inline(F.array(F.struct(
+        only_value(text, MESSAGE_WIRE_SCHEMA).alias("_wire"), is_object.alias("_is_object")))))
+    malformed = ~F.col("_is_object") | F.col("_wire").isNull()
     leaves = [F.when(~malformed, F.col("_wire")[name]).alias(f"_w_{name}") for name in MESSAGE_FIELD_NAMES]
     return parsed.select(
         *[c for c in messages.columns],

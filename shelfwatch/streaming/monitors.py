@@ -1,11 +1,9 @@
 """Monitors over the message stream: hourly metrics, price alerts, current
 prices and feed volume.
 
-Re-landed copies of a message (same partition and offset) are dropped with
-Spark's watermarked deduplication on the broker timestamp; a copy carries
-its original's timestamp, so it always falls inside the watermark.  The
-watermark is on arrival time only: windows are on collection time and
-never close, so a message collected long ago still counts in its window.
+Re-landed copies of a message (same partition and offset) are dropped by an
+exact deduplication that never expires, and windows on collection time never
+close, so a message that is read or collected late still counts in its window.
 Aggregates are written per micro-batch as mergeable partial rows; the
 final tables are exact merges of those partials.
 """
@@ -24,17 +22,15 @@ from shelfwatch.operators.loads import split_batch
 from shelfwatch.sources import messages as msg
 from shelfwatch.streaming.consumer import earlier_batches, write_batch
 
-# How far the broker timestamp of a re-landed copy may trail the newest
-# message seen when it arrives.
-COPY_DELAY = "1 hour"
 
+def distinct_messages(stream: DataFrame) -> DataFrame:
+    """The stream without re-landed copies of a (partition, offset).
 
-def distinct_messages(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """The stream without re-landed copies of a (partition, offset)."""
-    return (stream.withColumn("_arrival", F.col("timestamp").cast("timestamp"))
-            .withWatermark("_arrival", delay)
-            .dropDuplicatesWithinWatermark(["partition", "offset"])
-            .drop("_arrival"))
+    The positions seen so far are kept for good, so a partition that lags
+    behind the others loses nothing.  With the RocksDB state store they
+    are held on disk.
+    """
+    return stream.dropDuplicates(["partition", "offset"])
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> StreamingQuery:
