@@ -31,7 +31,7 @@ from shelfwatch.llm.words import pieces
 #: Encoded words that a worker keeps between batches; beyond it the memory starts anew.
 MEMORY_WORDS = 300_000
 #: Text that is encoded at once; more finds more words that repeat, and takes more memory.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 5 << 20
 
 #: Python's split() also cuts at these four controls, which Unicode doesn't count as white space.
 _CONTROLS = regex.compile("[\x1c-\x1f]")

@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwatch.llm.bpe import BATCH_BYTES, Vocabulary, byte_letters, read_vocabulary
+from shelfwatch.llm.bpe import Vocabulary, byte_letters, read_vocabulary
 from shelfwatch.llm.words import pieces
 
 SEQUENCE = 2048
 SEQUENCES_A_BATCH = 256
+#: Text that is encoded at once.
+BATCH_BYTES = 24 << 20
 
 
 class LibraryVocabulary(Vocabulary):
