@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import components, modeling, staging, trends
+from shelfwatch.operators import components, modeling, promotions, staging, trends
 from shelfwatch.operators.facts import price_facts
 from shelfwatch.sources.tables import listing_states
 
@@ -115,3 +115,9 @@ def price_trajectory_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 def same_model_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings by different sellers that offer the same phone model."""
     return modeling.same_model_matching(staging.stage(listing_states(spark, tables_dir)))
+
+
+def promotion_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold in the week after a product's price drops against the week before."""
+    facts = _facts(spark, tables_dir)
+    return promotions.promotion_lift(facts, trends.price_drop_events(facts))
