@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.times import clock_hour
 from shelfwatch.operators.ordering import order_key
 from shelfwatch.operators.sequence import neighbour_values
 from shelfwatch.operators.staging import staged_wide
@@ -40,7 +41,7 @@ def history_order() -> list[Column]:
 
 def time_chunk(col: str = "collected_at") -> Column:
     """The clock hour of a row: a chunk of a product's sequence for ``neighbour_values``."""
-    return F.date_trunc("hour", F.col(col))
+    return clock_hour(F.col(col))
 
 
 def with_previous_stock(staged: DataFrame) -> DataFrame:

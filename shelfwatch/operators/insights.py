@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.times import clock_hour
 from shelfwatch.operators.marts import mean, seller_names
 
 
@@ -24,7 +25,7 @@ def price_trend(facts: DataFrame, grain: str = "day") -> DataFrame:
     if grain == "day":
         bucket = F.to_date("collected_at").alias("day")
     else:
-        bucket = F.date_trunc(grain, "collected_at").cast("timestamp_ntz").alias(grain)
+        bucket = clock_hour(F.col("collected_at")).alias("hour")
     return facts.groupBy(bucket).agg(
         mean("price").alias("avg_price"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"), mean("discount_pct").alias("avg_discount"),

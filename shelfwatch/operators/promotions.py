@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SECOND = 1_000_000
-DAY = 86_400 * SECOND
-
-
-def clock_micros(time: Column) -> Column:
-    """Microseconds of a zone-less time since 1970, the same in every session time zone."""
-    minutes = (F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
-    return minutes * (60 * SECOND) + (F.extract(F.lit("SECOND"), time) * SECOND).cast("long")
+from shelfwatch.functions.times import DAY, clock_micros
 
 
 def promotion_lift(facts: DataFrame, drops: DataFrame, days: int = 7) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import is_accessory
+from shelfwatch.functions.times import clock_micros
 from shelfwatch.operators.facts import product_order, time_chunk
 from shelfwatch.operators.ordering import first_row, last_row, order_key
 from shelfwatch.operators.sequence import neighbour_values
@@ -163,7 +164,7 @@ def delisted_products(states: DataFrame, absent_days: int = 7) -> DataFrame:
         F.max("collected_at").alias("last_seen"),
         last_row(["price", "stock"], with_digest=True).alias("_last"))
     latest = states.agg(F.max("collected_at").alias("_t"))
-    gap_us = F.expr("timestampdiff(MICROSECOND, last_seen, _t)")
+    gap_us = clock_micros(F.col("_t")) - clock_micros(F.col("last_seen"))
     return (per_product.crossJoin(F.broadcast(latest))
             .where(F.col("last_seen") < F.col("_t") - F.expr(f"INTERVAL {absent_days * 24} HOURS"))
             .select("product_id", "last_seen",

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import components, modeling, promotions, staging, trends
+from shelfwatch.operators import components, modeling, offers, promotions, staging, trends
 from shelfwatch.operators.facts import price_facts
-from shelfwatch.sources.tables import listing_states
+from shelfwatch.sources.tables import listing_states, read_table
 
 
 def _facts(spark, tables_dir):
@@ -121,3 +121,8 @@ def promotion_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold in the week after a product's price drops against the week before."""
     facts = _facts(spark, tables_dir)
     return promotions.promotion_lift(facts, trends.price_drop_events(facts))
+
+
+def seller_price_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller's price of a phone model against the day's cheapest offer of the same model."""
+    return offers.seller_price_position(read_table(spark, tables_dir, "market_offers"))

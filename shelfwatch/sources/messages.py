@@ -52,19 +52,21 @@ def parse_values(messages: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(malformed.alias("malformed"), *leaves))))
 
 
-def decode_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
+def decode_messages(messages: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed listing fields for every message.
 
     Adds ``malformed``, the 18 typed fields, ``cast_errors`` (sorted names
     of present values that did not cast), ``key_text`` and presence flags
     for the three required fields.  With ``distinct`` exact re-landed copies
-    (same partition and offset) count once.
+    (same partition and offset) count once; they are dropped before anything
+    is parsed. ``keep`` names further input columns to carry along.
     """
-    parsed = parse_values(messages)
+    parsed = parse_values(messages.dropDuplicates(["partition", "offset"]) if distinct else messages)
     cols = [
         F.col("partition"), F.col("offset"), F.col("timestamp"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
         F.col("malformed"),
+        *[F.col(c) for c in keep],
     ]
     errors = []
     for name, dtype in MESSAGE_FIELDS:
@@ -75,10 +77,7 @@ def decode_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
     for name in ("product_id", "record_hash", "collected_at"):
         cols.append(F.col(f"_w_{name}").isNotNull().alias(f"has_{name}"))
     cols.append(F.array_sort(F.array_compact(F.array(*errors))).alias("cast_errors"))
-    out = parsed.select(*cols)
-    if distinct:
-        out = out.dropDuplicates(["partition", "offset"])
-    return out
+    return parsed.select(*cols)
 
 
 def message_decode(messages: DataFrame) -> DataFrame:

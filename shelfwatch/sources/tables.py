@@ -10,38 +10,20 @@ _SCHEMAS = {
     "listing_states": HISTORY_SCHEMA,
     "listing_messages": MESSAGE_SCHEMA,
     "catalog_pages": PAGE_ROW_SCHEMA,
+    "market_offers": HISTORY_SCHEMA,
 }
 
 
-# Tables whose rows need heavy per-row work (JSON parsing) after the scan.
-_SPREAD = ("listing_messages", "catalog_pages")
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
-
-    A table stored as a few large row groups scans in a few tasks, and every
-    per-row step after it (JSON parsing, casting, hashing) would run in
-    those tasks alone.  Large tables already scan in many splits and are
-    returned untouched, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` below ``tables_dir`` (``<dir>/<name>.parquet``)."""
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
-    df = reader.parquet(table_path(tables_dir, name))
-    return spread(df) if name in _SPREAD else df
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def listing_states(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,17 +10,15 @@ final tables are exact merges of those partials.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shelfwatch.functions.times import clock_hour
 from shelfwatch.operators.loads import split_batch
+from shelfwatch.operators.sequence import neighbour_values
 from shelfwatch.sources import messages as msg
-from shelfwatch.streaming.consumer import earlier_batches, write_batch
+from shelfwatch.streaming.consumer import earlier_batches, first_unseen, write_batch
 
 
 def distinct_messages(stream: DataFrame) -> DataFrame:
@@ -38,16 +36,12 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> StreamingQuery:
             .trigger(availableNow=True).start())
 
 
-def _hour(col: str) -> Column:
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
-
-
 # ---- hourly collection metrics -------------------------------------------------
 
 def metrics_partials(batch: DataFrame) -> DataFrame:
     """Per (collection hour, product): messages, price sum, priced count, min, max."""
     valid, _ = split_batch(batch)
-    return valid.groupBy(_hour("collected_at").alias("window_start"), "product_id").agg(
+    return valid.groupBy(clock_hour(F.col("collected_at")).alias("window_start"), "product_id").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("price").alias("price_sum"),
         F.count("price").alias("priced"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
 
@@ -73,7 +67,7 @@ def merge_collection_metrics(partials: DataFrame) -> DataFrame:
 def volume_partials(batch: DataFrame) -> DataFrame:
     """Per (partition, arrival hour, key): messages and value bytes, malformed included."""
     rows = batch.dropDuplicates(["partition", "offset"])
-    return rows.groupBy("partition", _hour("timestamp").alias("window_start"), "key").agg(
+    return rows.groupBy("partition", clock_hour(F.col("timestamp")).alias("window_start"), "key").agg(
         F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length("value")).alias("bytes"))
 
 
@@ -95,55 +89,43 @@ def merge_feed_volume(partials: DataFrame) -> DataFrame:
 
 # ---- price change alerts ----------------------------------------------------------
 
-ALERT_SCHEMA = ("product_id long, partition int, offset long, old_price decimal(18,4), "
-                "new_price decimal(18,4), collected_at timestamp_ntz")
-ALERT_STATE = "last_price string, last_ts timestamp_ntz, last_partition int, last_offset long"
+def price_alert_batch(batch: DataFrame, batch_id: int, alerts_path: str, priced_path: str) -> None:
+    """Compare each priced message of a batch with the product's previous one.
 
-
-def _alerts(key, frames, state: GroupState):
-    """Per product: compare each priced message with the previous priced one.
-
-    The state keeps the last non-NULL price and the arrival position of the
-    last message handled; a message at or before that position (a re-landed
-    copy from an earlier batch) is ignored.
-    """
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["timestamp", "partition", "offset"])
-    if state.exists:
-        last_price, last_ts, last_part, last_off = state.get
-        last_price = None if last_price is None else Decimal(last_price)
-        seen = (pd.Timestamp(last_ts), last_part, last_off)
-    else:
-        last_price, seen = None, None
-    out = []
-    for row in pdf.itertuples(index=False):
-        pos = (pd.Timestamp(row.timestamp), row.partition, row.offset)
-        if seen is not None and pos <= seen:
-            continue
-        seen = pos
-        price = row.price
-        if price is None or (isinstance(price, float) and pd.isna(price)):
-            continue
-        if last_price is not None and price != last_price:
-            out.append((key[0], row.partition, row.offset, last_price, price, row.collected_at))
-        last_price = price
-    state.update((None if last_price is None else str(last_price), seen[0].to_pydatetime(), int(seen[1]),
-                  int(seen[2])))
-    yield pd.DataFrame(out, columns=["product_id", "partition", "offset", "old_price", "new_price",
-                                     "collected_at"])
-
-
-def price_alerts(spark: SparkSession, stream: DataFrame, alerts_path: str, checkpoint: str) -> StreamingQuery:
-    """Start the alert stream; the last price per product is kept in Spark's state store.
-
-    Only this step runs Python: the per-product sequence spans micro-batches,
-    which Spark's stateful Pandas operator carries in its checkpointed state.
+    ``priced_path`` keeps the first arrival of every distinct priced message, which
+    is the state that outlives a restart: a re-sent copy (equal key and value) is
+    neither compared nor compared with. Of earlier batches, a product's rows are read
+    back from the last one before the batch on, so a message that is read late meets
+    its true predecessor.
     """
-    decoded = msg.valid_messages(msg.decode_messages(stream, distinct=False))
-    rows = decoded.select("product_id", "partition", "offset", "timestamp", "price", "collected_at")
-    alerts = rows.groupBy("product_id").applyInPandasWithState(
-        _alerts, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _run(alerts, lambda df, bid: write_batch(df, alerts_path, bid), checkpoint)
+    spark, arrival = batch.sparkSession, F.struct(*msg.ARRIVAL)
+    text = F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256)), 256)
+    decoded = msg.decode_messages(batch.withColumn("text_digest", text), distinct=False, keep=("text_digest",))
+    priced = msg.valid_messages(decoded).where("price is not null").select(
+        "text_digest", "product_id", "price", "collected_at", *msg.ARRIVAL)
+    earlier = earlier_batches(spark, priced_path, batch_id)
+    write_batch(first_unseen(msg.first_seen(priced, ["text_digest"]), earlier, ["text_digest"]), priced_path, batch_id)
+
+    fresh = spark.read.parquet(f"{priced_path}/batch_id={batch_id}")
+    rows = fresh.withColumn("fresh", F.lit(True))
+    if earlier is not None:
+        begins = fresh.groupBy("product_id").agg(F.min(arrival).alias("begin"))
+        known = earlier.select(fresh.columns).join(begins, "product_id")
+        before = known.where(arrival < F.col("begin")).groupBy("product_id").agg(
+            F.max_by(F.struct(*fresh.columns), arrival).alias("row")).select("row.*")
+        since = known.where(arrival >= F.col("begin")).select(fresh.columns)
+        rows = rows.unionByName(before.unionByName(since).withColumn("fresh", F.lit(False)))
+    compared = neighbour_values(rows, ["product_id"], [F.col(c) for c in msg.ARRIVAL], clock_hour(F.col("timestamp")),
+                                ["price"], names={"price": "old_price"}, order_key=arrival)
+    write_batch(compared.where("fresh and old_price <> price").select(
+        "product_id", "partition", "offset", "old_price", F.col("price").alias("new_price"), "collected_at"),
+        alerts_path, batch_id)
+
+
+def price_alerts(spark: SparkSession, stream: DataFrame, alerts_path: str, priced_path: str,
+                 checkpoint: str) -> StreamingQuery:
+    """Start the stream of price changes between a product's consecutive messages."""
+    return _run(stream, lambda df, bid: price_alert_batch(df, bid, alerts_path, priced_path), checkpoint)
 
 
 # ---- current price per product ------------------------------------------------------

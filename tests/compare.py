@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("listing_states", "listing_messages", "catalog_pages")
+TABLES = ("listing_states", "listing_messages", "catalog_pages", "market_offers")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
