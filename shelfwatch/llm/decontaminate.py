@@ -165,7 +165,8 @@ def benchmark_hits(text: str | Column, items: DataFrame, window: int = WINDOW, i
     """Passages of benchmark items in a text column: ``n_words``, hit word ``spans`` and ``items``.
 
     Null and empty texts have no words. Items with equal ids count once; a null id is written as
-    an empty string. An empty benchmark hits nothing.
+    an empty string. An empty benchmark hits nothing. The column is declared non-deterministic, so that a
+    filter on it doesn't compute it a second time.
     """
     context, found = items.sparkSession.sparkContext, None
     for block in item_blocks(items, id_col, text_col, block_chars):
@@ -178,9 +179,10 @@ def benchmark_hits(text: str | Column, items: DataFrame, window: int = WINDOW, i
             return pa.concat_arrays(out) if out else own.hits(pa.array([], pa.string()), None)
 
         if found is None:
-            found = F.arrow_udf(lambda column: hits(column), HITS)(text)
+            found = F.arrow_udf(lambda column: hits(column), HITS).asNondeterministic()(text)
         else:
-            found = F.arrow_udf(lambda column, earlier, hits=hits: hits(column, earlier), HITS)(text, found)
+            found = F.arrow_udf(
+                lambda column, earlier, hits=hits: hits(column, earlier), HITS).asNondeterministic()(text, found)
     return found
 
 

@@ -96,5 +96,9 @@ def repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
 
 
 def kept_text(text: str | Column, spans: str | Column) -> Column:
-    """The text without the words in its spans; spans may overlap or be null."""
-    return F.arrow_udf(lambda column, spans: without_words(column, spans, SPACED), "string")(text, spans)
+    """The text without the words in its spans; spans may overlap or be null.
+
+    Declared non-deterministic, so that a filter on the result doesn't compute it a second time.
+    """
+    kept = F.arrow_udf(lambda column, spans: without_words(column, spans, SPACED), "string")
+    return kept.asNondeterministic()(text, spans)
