@@ -9,6 +9,7 @@ of the whole corpus. Words without any such trick have one path and stay as they
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "+": "t", "|": "il"}
 #: Channel costs, as negative log probabilities.
 SUBSTITUTED, REPEATED, DROPPED, BROKEN = 1.0, 1.0, 1.0, 8.0
+#: Among characters written apart, a digit or sign may stand for itself. Ordinary texts have three short words
+#: in a row too, such as "y a à", so there a space is more often a real one.
+ITSELF, BROKEN_OF_THREE = 1.0, 4.0
 PREFIXES = (4, 5, 6, 7)
 
 SYMBOLS = 64
@@ -32,12 +36,15 @@ _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[128:] = 27 + np.arange(128) % 37
 
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(97, 123), *range(128, 256)]] = True
-_SIGN = np.zeros(256, bool)
+#: By code point: letters with their accents, stand-in digits and signs, and those of them that aren't punctuation.
+_LETTER = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(1 << 16)])
+_ACCENT = np.array([unicodedata.category(chr(c))[0] == "M" for c in range(1 << 16)])
+_SIGN = np.zeros(1 << 16, bool)
 _SIGN[[ord(c) for c in STANDS_FOR]] = True
 _CLOSING = _SIGN.copy()
 _CLOSING[[ord(c) for c in "!+|"]] = False  # at a word's end these are punctuation
+_SOLID = _LETTER & ~_ACCENT | _CLOSING
+_SOLID[48:58] = True
 
 
 def letter_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -84,30 +91,41 @@ class Restorer:
         return self.memory[word]
 
     def _decode(self, word: bytes) -> bytes:
-        costs = self.costs
-        paths: dict[tuple[int, int], tuple[float, bytes]] = {(0, 0): (0.0, b"")}
-        for place, byte in enumerate(word):
-            sign = STANDS_FOR.get(chr(byte), "")
-            if _LETTER[byte]:
-                options = [(bytes([byte]), 0.0)]
-                if place and word[place - 1] == byte:
+        costs, text = self.costs, word.decode("utf-8", "replace")
+        apart = len(text.split())
+        space = BROKEN_OF_THREE if apart == 3 else BROKEN
+        # a path's text is a chain of pieces, so that long words take no longer per character
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+        for place, char in enumerate(text):
+            sign = STANDS_FOR.get(char, "")
+            if _LETTER[min(ord(char), 0xFFFF)]:
+                options = [(char.encode(), 0.0)]
+                if place and text[place - 1] == char:
                     options.append((b"", REPEATED))
+            elif apart > 1:
+                options = [(c.encode(), SUBSTITUTED) for c in sign]
+                options += [(f" {char} ".encode(), ITSELF)] if sign else [(b" ", space), (b"", DROPPED)]
             else:
                 options = [(c.encode(), SUBSTITUTED) for c in sign]
                 options += [(b" ", BROKEN), (b"", BROKEN if sign else DROPPED)]
-            new: dict[tuple[int, int], tuple[float, bytes]] = {}
-            for (a, b), (cost, text) in paths.items():
+            new: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, before) in paths.items():
                 for letter, extra in options:
-                    total, state = cost + extra, (a, b)
-                    if letter:
-                        c = int(_SYMBOL[letter[0]])
-                        if c or b:
-                            total, state = total + float(costs[a, b, c]), (b, c)
-                    if state not in new or total < new[state][0]:
-                        new[state] = (total, text + letter)
+                    total, x, y = cost + extra, a, b
+                    for byte in letter:
+                        c = int(_SYMBOL[byte])
+                        if c or y:
+                            total, x, y = total + float(costs[x, y, c]), y, c
+                    if (x, y) not in new or total < new[x, y][0]:
+                        new[x, y] = (total, (before, letter) if letter else before)
             paths = new
-        ended = [(cost + (float(costs[a, b, 0]) if b else 0.0), text) for (a, b), (cost, text) in paths.items()]
-        return min(ended)[1]
+        ended = [(cost + (float(costs[a, b, 0]) if b else 0.0), chain) for (a, b), (cost, chain) in paths.items()]
+        chain, parts = min(ended, key=lambda path: path[0])[1], []
+        while chain:
+            chain, letter = chain
+            parts.append(letter)
+        plain = b"".join(reversed(parts))
+        return b" ".join(plain.split()) if apart > 1 else plain
 
     def restore(self, column: pa.Array) -> pa.Array:
         """Texts in which suspicious words are replaced by what they stand for; others stay unchanged."""
@@ -115,48 +133,81 @@ class Restorer:
         spans = suspicious(found)
         if not len(spans):
             return column
-        _, bounds = rows_bytes(column)
         lower = SPACED_LOWER[found.data]
         lower[lower == 0] = 32
-        texts: list[bytes | str] = column.to_pylist()
-        rows = np.searchsorted(found.first, spans[:, 0], "right") - 1
-        for row in np.unique(rows).tolist():
-            parts, at = [], bounds[row]
-            for a, b in spans[rows == row].tolist():
-                start, end = found.starts[a], found.ends[b - 1]
-                parts += [found.data[at:start].tobytes(), self.decode(lower[start:end].tobytes())]
-                at = end
-            texts[row] = b"".join([*parts, found.data[at : bounds[row + 1]].tobytes()]).decode("utf-8", "replace")
-        return pa.array(texts, pa.string())
+        return replaced(column, spans, [self.decode(lower[a:b].tobytes()) for a, b in spans.tolist()])
+
+
+def replaced(column: pa.Array, spans: np.ndarray, by: list[bytes]) -> pa.Array:
+    """Texts with other bytes in the given byte ranges, which are in order and lie within one row each."""
+    data, bounds = rows_bytes(column)
+    texts: list[bytes | str] = column.to_pylist()
+    rows = np.searchsorted(bounds, spans[:, 0], "right") - 1
+    changed, firsts = np.unique(rows, return_index=True)
+    for row, first, last in zip(changed.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(rows)]):
+        parts, at = [], bounds[row]
+        for (start, end), new in zip(spans[first:last].tolist(), by[first:last]):
+            parts += [data[at:start].tobytes(), new]
+            at = end
+        texts[row] = b"".join([*parts, data[at : bounds[row + 1]].tobytes()]).decode("utf-8", "replace")
+    return pa.array(texts, pa.string())
+
+
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 bytes, those above 65,535 as that number, and where each begins, with the end."""
+    text = data.tobytes().decode("utf-8", "surrogateescape")
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    broken = (codes >= 0xDC80) & (codes <= 0xDCFF)  # a byte that isn't UTF-8
+    sizes = np.where(broken, 1, 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000))
+    return np.minimum(codes, 0xFFFF), np.concatenate([[0], np.cumsum(sizes)])
 
 
 def suspicious(found: Words) -> np.ndarray:
-    """Word ranges (start, stop) that may hide letters; ranges don't overlap."""
+    """Byte ranges (start, end) of words, or of characters written apart, that may hide letters.
+
+    Ranges are in order and don't overlap. Characters written apart are three or more neighbouring words of
+    one letter, digit or sign each; punctuation before the first and after the last isn't part of them.
+    """
     if not len(found.starts):
         return np.zeros((0, 2), np.int64)
-    data = np.append(SPACED_LOWER[found.data], np.zeros(5, np.uint8))
-    letter, sign, closing = _LETTER[data], _SIGN[data], _CLOSING[data]
-    n = len(found.data)
-    at = [data[k : n + k] for k in range(3)]
-    is_letter = [letter[k : n + k] for k in range(5)]
+    codes, at = characters(SPACED_LOWER[found.data])
+    n = len(codes)
+    codes = np.append(codes, np.zeros(5, np.uint32))
+    letter, sign, closing = _LETTER[codes], _SIGN[codes], _CLOSING[codes]
+    start, stop = np.searchsorted(at, found.starts), np.searchsorted(at, found.ends)
     end = np.zeros(n + 5, bool)
-    end[found.ends] = True
-    marks = sign[:n] & is_letter[1]
-    marks |= is_letter[0] & closing[1 : n + 1] & (end[2 : n + 2] | closing[2 : n + 2] & end[3 : n + 3])
-    marks |= (at[0] == at[1]) & (at[1] == at[2]) & is_letter[0] & (at[0] < 128)
-    apart = ~letter & (data != 0)
-    marks |= is_letter[0] & apart[1 : n + 1] & is_letter[2] & apart[3 : n + 3] & is_letter[4]
+    end[stop] = True
+    marks = sign[:n] & letter[1 : n + 1]
+    marks |= letter[:n] & closing[1 : n + 1] & (end[2 : n + 2] | closing[2 : n + 2] & end[3 : n + 3])
+    marks |= (codes[:n] == codes[1 : n + 1]) & (codes[:n] == codes[2 : n + 2]) & letter[:n]
+    known, between = letter | sign, ~letter & ~sign & (codes != 0)
+    marks |= (known[:n] & between[1 : n + 1] & known[2 : n + 2] & between[3 : n + 3] & known[4 : n + 4]
+              & (letter[:n] | letter[2 : n + 2] | letter[4 : n + 4]))
     # words of one row that touch in memory aren't one word: a mark counts for the word it begins in
-    flagged = np.zeros(len(found.starts), bool)
-    flagged[np.searchsorted(found.starts, np.flatnonzero(marks), "right") - 1] = True
-    single = (found.ends - found.starts == 1) & letter[found.starts]
+    flagged = np.zeros(len(start), bool)
+    flagged[np.searchsorted(start, np.flatnonzero(marks), "right") - 1] = True
+
+    solid = np.append(0, np.cumsum(_SOLID[codes]))
+    accents = np.append(0, np.cumsum(_ACCENT[codes]))
+    size = stop - start - (accents[stop] - accents[start])
+    one = solid[stop] - solid[start] == 1
+    single = (size == 1) & known[start]
+    first = single | one & known[stop - 1] & _SOLID[codes[stop - 1]]
+    last = single | one & known[start] & _SOLID[codes[start]]
     row = row_of(found.first)
-    joined = single[1:] & single[:-1] & (row[1:] == row[:-1])
-    starts = np.flatnonzero(single & ~np.append(False, joined))
-    stops = np.flatnonzero(single & ~np.append(joined, False)) + 1
-    runs = np.stack([starts, stops], 1)[stops - starts >= 4]
-    alone = np.flatnonzero(flagged & ~single)
-    spans = np.concatenate([runs, np.stack([alone, alone + 1], 1)])
+    joined = first[:-1] & last[1:] & (row[1:] == row[:-1])
+    starts = np.flatnonzero(np.append(joined, False) & ~np.append(False, joined))
+    stops = np.flatnonzero(np.append(False, joined) & ~np.append(joined, False))
+    starts, stops = starts[stops - starts >= 2], stops[stops - starts >= 2]
+    inside = np.zeros(len(start) + 1, np.int64)
+    inside[starts] += 1
+    inside[stops + 1] -= 1
+    # without the punctuation around them
+    begins = np.where(single[starts], start[starts], stop[starts] - 1)
+    ends = np.where(single[stops], stop[stops], start[stops] + 1)
+    ends += _ACCENT[codes[ends]] & ~single[stops]
+    alone = np.flatnonzero(flagged & (np.cumsum(inside[:-1]) == 0) & (size > 1))
+    spans = np.concatenate([np.stack([at[begins], at[ends]], 1), np.stack([found.starts[alone], found.ends[alone]], 1)])
     return spans[np.argsort(spans[:, 0])]
 
 

@@ -205,6 +205,9 @@ def test_disguised_words_are_restored(spark, data_root):
     texts = ["an idi0t, really", "what a m0r0n", "i d i o t", "tr4$h and idiiiiot", "nothing to see here"]
     assert restorer.restore(pa.array(texts)).to_pylist() == [
         "an idiot really", "what a moron", "idiot", "trash and idiot", "nothing to see here"]
+    apart = ["m 0 r o n", "an i d 1 o t", "s c u m.", "the \"s c u m!\"", "m-0-r-0-n", "c l ö w n", "il y a à", "1 4 5 5 and 1.3.4"]
+    assert restorer.restore(pa.array(apart)).to_pylist() == [
+        "moron", "an idiot", "scum.", "the \"scum!\"", "moron", "clöwn", "il y a à", "1 4 5 5 and 1.3.4"]
 
 
 @pytest.mark.parametrize("query, label, least", [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.95)])
