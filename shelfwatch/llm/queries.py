@@ -57,7 +57,7 @@ def fold(count: int) -> Column:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score of each document's restored text; a quarter of all ids is held out of the fit."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    restorer = toxicity.Restorer(toxicity.letter_costs(toxicity.letter_counts(docs)))
+    restorer = toxicity.Restorer(toxicity.letter_costs(toxicity.letter_counts(docs)), toxicity.frequent_words(docs))
     grams = toxicity.restored_grams(restorer)
     known = labels.where(fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
     model = classifier.train(docs, known, grams, cost=0.1)

@@ -4,13 +4,18 @@ Digits and signs that stand for letters, letters written apart, and letters that
 are repeated hide a word from word lists. A suspicious word is a lattice: each of
 its characters may be itself, another letter, a repetition, or a break. Viterbi
 decoding picks the path that is likeliest under a noisy channel and a letter model
-of the whole corpus. Words without any such trick have one path and stay as they are.
+of the whole corpus.
+
+A letter that is written twice is no trick by itself, and a letter model can't tell
+"good" from "cllown". So a word with a doubled letter stays if the corpus uses it
+often, and else becomes the frequent word that differs in repeated letters only.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,8 @@ SUBSTITUTED, REPEATED, DROPPED, BROKEN = 1.0, 1.0, 1.0, 8.0
 #: in a row too, such as "y a à", so there a space is more often a real one.
 ITSELF, BROKEN_OF_THREE = 1.0, 4.0
 PREFIXES = (4, 5, 6, 7)
+#: A word is frequent with so many texts, and this share of the sum over all words; so there are a million at most.
+LEAST_TEXTS, LEAST_SHARE = 5, 1e-6
 
 SYMBOLS = 64
 #: Letters are 1 to 26, bytes of other letters share 27 to 63, and all else is 0, the break between words.
@@ -76,11 +83,42 @@ def letter_costs(counts: DataFrame) -> np.ndarray:
     return -np.log((runs + 2 * back) / (runs.sum(2, keepdims=True) + 2)).astype(np.float32)
 
 
+def frequent_words(docs: DataFrame, text_col: str = "text") -> list[bytes]:
+    """Words that many texts have, the most frequent first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, piece in pieces(batch.column(0)):
+                found = words(piece, ALNUM_LOWER)
+                row = row_of(found.first).astype(np.uint64)
+                _, own = np.unique(mix(found.hashes + row * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
+                _, at, counts = np.unique(found.hashes[own], return_index=True, return_counts=True)
+                lower, at = ALNUM_LOWER[found.data].tobytes(), own[at]
+                spans = zip(found.starts[at].tolist(), found.ends[at].tolist())
+                yield pa.record_batch({"word": pa.array([lower[a:b] for a, b in spans], pa.binary()), "n": pa.array(counts, pa.int64())})
+
+    counts = docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = counts.where(F.col("n") >= LEAST_TEXTS).persist()
+    least = LEAST_SHARE * (counts.agg(F.sum("n")).first()[0] or 0)
+    frequent = counts.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    counts.unpersist()
+    return frequent["word"].to_pylist()
+
+
+def letter_runs(word: bytes) -> tuple[str, list[int]]:
+    """A word with each repeated character written once, and how often each stands there."""
+    runs = [(char, len(list(same))) for char, same in groupby(word.decode("utf-8", "replace"))]
+    return "".join(char for char, _ in runs), [n for _, n in runs]
+
+
 class Restorer:
-    """Decodes suspicious words under a letter model, and remembers them."""
+    """Decodes suspicious words under a letter model and a list of frequent words, and remembers them."""
 
-    def __init__(self, costs: np.ndarray):
-        self.costs, self.memory = costs, {}
+    def __init__(self, costs: np.ndarray, frequent: Sequence[bytes] = ()):
+        self.costs, self.memory, self.singled = costs, {}, {}
+        self.frequent: dict[str, list[bytes]] = {}
+        for word in frequent:
+            self.frequent.setdefault(letter_runs(word)[0], []).append(word)
 
     def decode(self, word: bytes) -> bytes:
         """The likeliest plain text of a lower-cased word, or of letters written apart."""
@@ -127,8 +165,36 @@ class Restorer:
         plain = b"".join(reversed(parts))
         return b" ".join(plain.split()) if apart > 1 else plain
 
+    def single(self, word: bytes) -> bytes:
+        """The most frequent word that has some repeated letters of a lower-cased word fewer times, if that isn't frequent."""
+        if word not in self.singled:
+            if len(self.singled) > 200_000:
+                self.singled.clear()
+            once, runs = letter_runs(word)
+            same = self.frequent.get(once, [])
+            fits = (w for w in same if all(a <= b for a, b in zip(letter_runs(w)[1], runs)))
+            self.singled[word] = word if word in same else next(fits, word)
+        return self.singled[word]
+
     def restore(self, column: pa.Array) -> pa.Array:
         """Texts in which suspicious words are replaced by what they stand for; others stay unchanged."""
+        column = self._decoded(column)
+        found = words(column, ALNUM_LOWER) if self.frequent else None
+        if found is None or not len(found.starts):
+            return column
+        codes, at = characters(ALNUM_LOWER[found.data])
+        double = at[np.flatnonzero((codes[1:] == codes[:-1]) & _LETTER[codes[1:]])]
+        own = np.unique(np.searchsorted(found.starts, double, "right") - 1)
+        lower, spans, by = ALNUM_LOWER[found.data].tobytes(), [], []
+        for a, b in zip(found.starts[own].tolist(), found.ends[own].tolist()):
+            word = lower[a:b]
+            plain = self.single(word)
+            if plain != word:
+                spans.append((a, b))
+                by.append(plain)
+        return replaced(column, np.array(spans), by) if spans else column
+
+    def _decoded(self, column: pa.Array) -> pa.Array:
         found = words(column, SPACED_LOWER)
         spans = suspicious(found)
         if not len(spans):
@@ -177,7 +243,7 @@ def suspicious(found: Words) -> np.ndarray:
     start, stop = np.searchsorted(at, found.starts), np.searchsorted(at, found.ends)
     end = np.zeros(n + 5, bool)
     end[stop] = True
-    marks = sign[:n] & letter[1 : n + 1]
+    marks = sign[:n] & letter[1 : n + 1] & ~end[1 : n + 1]
     marks |= letter[:n] & closing[1 : n + 1] & (end[2 : n + 2] | closing[2 : n + 2] & end[3 : n + 3])
     marks |= (codes[:n] == codes[1 : n + 1]) & (codes[:n] == codes[2 : n + 2]) & letter[:n]
     known, between = letter | sign, ~letter & ~sign & (codes != 0)

@@ -210,6 +210,14 @@ def test_disguised_words_are_restored(spark, data_root):
         "moron", "an idiot", "scum.", "the \"scum!\"", "moron", "clöwn", "il y a à", "1 4 5 5 and 1.3.4"]
 
 
+def test_doubled_letters_are_written_once_where_that_is_the_frequent_word(spark):
+    # sentences and disguises made up for this test
+    docs = spark.createDataFrame([("a good but stupid clown, the moron; too good to été",)] * 6 + [("stuupid " * 50,)], "text string")
+    restorer = toxicity.Restorer(toxicity.letter_costs(toxicity.letter_counts(docs)), toxicity.frequent_words(docs))
+    texts = ["Stuupid, mooron!", "cllown m00ron", "too good to be a goood book", "éété"]
+    assert restorer.restore(pa.array(texts)).to_pylist() == ["stupid, moron!", "clown moron", "too good to be a good book", "été"]
+
+
 @pytest.mark.parametrize("query, label, least", [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, query, label, least):
     tables = f"{data_root}/sf0.1"
