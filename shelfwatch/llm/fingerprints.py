@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 
 SLOTS = 1 << 18
 SUBSETS = 64
-#: Each subset has one of so many parts of the lexicon, about one term of a document of usual length.
-PARTS = 128
+#: The lowest hash of each subset: a term's subset is the highest six bits of its hash.
+_LOWEST = [k << 58 for k in range(-SUBSETS // 2, SUBSETS // 2)]
 #: The band, as shares of all documents that have a term: idf from ln(10) to ln(1000).
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 
 
-def term_slots(text: Column) -> Column:
-    """Distinct slots of a text's terms: runs of letters and digits, lower-cased."""
+def term_hashes(text: Column) -> Column:
+    """Distinct hashes of a text's terms: runs of letters and digits, lower-cased."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(SLOTS)).cast("int")))
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def lexicon(docs: DataFrame, text_col: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> Column:
@@ -35,7 +35,8 @@ def lexicon(docs: DataFrame, text_col: str = "text", least: float = LEAST_SHARE,
     Document frequencies cover all documents. At most ``SLOTS`` numbers reach the driver.
     """
     total = docs.count()
-    counts = docs.select(F.explode(term_slots(F.col(text_col))).alias("slot")).groupBy("slot").agg(F.count("*").alias("n"))
+    slots = F.array_distinct(F.transform(term_hashes(F.col(text_col)), lambda h: F.pmod(h, F.lit(SLOTS))))
+    counts = docs.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("n"))
     masks = [0] * (SLOTS // 64)
     for (slot,) in counts.where(F.col("n").between(least * total, most * total)).select("slot").collect():
         masks[slot // 64] |= 1 << slot % 64
@@ -43,29 +44,41 @@ def lexicon(docs: DataFrame, text_col: str = "text", least: float = LEAST_SHARE,
     return F.split(F.lit(",".join(signed)), ",").cast("array<long>")
 
 
-def fingerprint(text: Column, lexicon: Column) -> Column:
-    """A 16-bit hash for each subset of the lexicon; 0 where the text has none of its terms.
+def _in_lexicon(lexicon: Column, term: Column) -> Column:
+    slot = F.pmod(term, F.lit(SLOTS))
+    return F.getbit(lexicon[F.floor(slot / 64).cast("int")], (slot % 64).cast("int")) == 1
 
-    A text that has no term in any subset is represented by all its terms.
-    """
-    part = F.lit(PARTS)
 
-    def keyed(terms: Column, parts: int) -> Column:
-        """Terms with their subset in the high bits, so that sorting groups them."""
-        return F.array_sort(F.transform(terms, lambda s: F.pmod(F.hash(s), F.lit(parts)) * SLOTS + s))
+def subset_hashes(terms: Column) -> Column:
+    """A 16-bit hash of each subset's terms; 0 where there are none."""
+    # among sorted terms, each subset's lowest hash marks where it begins
+    marked = F.array_sort(F.concat(terms, F.array(*map(F.lit, _LOWEST))))
+    joined = F.array_join(F.transform(marked, lambda h: F.when(
+        F.shiftleft(h, 6) == 0, F.lit("|")).otherwise(h.cast("string"))), ",")
+    subsets = F.transform(F.slice(F.split(joined, r"\|"), 2, SUBSETS), lambda p: F.btrim(p, F.lit(",")))
+    return F.transform(subsets, lambda p: F.when(p != "", F.pmod(F.hash(p), F.lit(65535)) + 1).otherwise(0))
+
+
+def described(text: Column, lexicon: Column) -> Column:
+    """A text's ``hashes``, one for each subset of the lexicon, and whether it has terms of the lexicon, ``in_band``.
+
+    A text that has none is represented by all its terms.
+    """
 
     def chosen(terms: Column) -> Column:
-        own = keyed(F.filter(terms, lambda s: (F.pmod(F.hash(s), part) < SUBSETS) & (
-            F.getbit(lexicon[F.floor(s / 64).cast("int")], s % 64) == 1)), PARTS)
-        return F.when(F.size(own) > 0, own).otherwise(keyed(terms, SUBSETS))
+        return F.struct(terms.alias("every"), F.filter(terms, lambda h: _in_lexicon(lexicon, h)).alias("own"))
 
     def hashes(terms: Column) -> Column:
-        subsets = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.filter(
-            terms, lambda s: F.shiftright(s, SLOTS.bit_length() - 1) == k))
-        return F.transform(subsets, lambda p: F.when(F.size(p) > 0, F.pmod(F.hash(p), F.lit(65535)) + 1).otherwise(0))
+        in_band = F.size(terms["own"]) > 0
+        return F.struct(subset_hashes(F.when(in_band, terms["own"]).otherwise(terms["every"])).alias("hashes"), in_band.alias("in_band"))
 
     # one-element arrays bind values to a name, so that they are computed once
-    return F.transform(F.transform(F.array(term_slots(text)), chosen), hashes)[0]
+    return F.transform(F.transform(F.array(term_hashes(text)), chosen), hashes)[0]
+
+
+def fingerprint(text: Column, lexicon: Column) -> Column:
+    """The hashes of ``described`` alone."""
+    return described(text, lexicon)["hashes"]
 
 
 def as_text(hashes: Column) -> Column:
@@ -80,6 +93,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.size(pairs) > 0, equal / F.size(pairs)).otherwise(1.0)
 
 
+def text_likeness(text_a: Column, a: Column, text_b: Column, b: Column) -> Column:
+    """Likeness of two described texts; if only one has terms of the lexicon, all terms of both are compared."""
+    every = likeness(subset_hashes(term_hashes(text_a)), subset_hashes(term_hashes(text_b)))
+    return F.when(a["in_band"] == b["in_band"], likeness(a["hashes"], b["hashes"])).otherwise(every)
+
+
 def following_bucket(buckets: DataFrame, widths: tuple[int, ...] = (1024, 1024)) -> DataFrame:
     """For each ``bucket``, the next lower one that exists, as ``following``; the highest after the lowest.
 

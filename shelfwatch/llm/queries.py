@@ -90,19 +90,21 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document, and its likeness to an edited copy and to the next document."""
     docs = read_table(spark, tables_dir, "documents")
     lexicon = fingerprints.lexicon(docs)
-    rows = fingerprints.with_next_text(docs, "doc_id", "text", fingerprints.fingerprint(F.col("text"), lexicon))
+    rows = fingerprints.with_next_text(docs, "doc_id", "text", fingerprints.described(F.col("text"), lexicon))
     n_chars = F.char_length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next.text", F.lit(1), half))
     prints = rows.select(
         F.col("id").alias("doc_id"), n_chars.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        F.col("extra").alias("own"), fingerprints.fingerprint(edited, lexicon).alias("edited"),
+        "text", edited.alias("edited_text"), F.col("next.text").alias("next_text"),
+        F.col("extra").alias("own"), fingerprints.described(edited, lexicon).alias("edited"),
         F.col("next.extra").alias("next"))
+    own = F.col("text"), F.col("own")
     return prints.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("own.hashes")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited.hashes")).alias("edited_fingerprint"),
+        fingerprints.text_likeness(*own, F.col("edited_text"), F.col("edited")).alias("near_edited"),
+        fingerprints.text_likeness(*own, F.col("next_text"), F.col("next")).alias("near_next"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

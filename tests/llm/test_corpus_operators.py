@@ -185,6 +185,20 @@ def test_fingerprints_are_alike_for_copies_and_small_edits(spark, data_root):
     assert means[0] == 1 and means[1] > 0.9 and means[2] < 0.2
 
 
+def test_every_term_of_the_lexicon_counts_in_fingerprints(spark):
+    docs = spark.createDataFrame([(f"term{i}",) for i in range(200)], "text string")
+    lexicon = fingerprints.lexicon(docs, least=0, most=0.5)
+    base = " ".join(f"term{i}" for i in range(100))
+    longer = docs.select(fingerprints.fingerprint(F.lit(base), lexicon).alias("a"), fingerprints.fingerprint(
+        F.concat(F.lit(base + " "), "text"), lexicon).alias("b"), "text")
+    assert longer.where("a <> b").count() == 100
+    # only the second text has a term of the lexicon
+    plain, mixed = (F.lit(" ".join(f"w{i}" for i in range(n)) + end) for n, end in ((40, ""), (40, " term1")))
+    found = docs.limit(1).select(fingerprints.text_likeness(
+        plain, fingerprints.described(plain, lexicon), mixed, fingerprints.described(mixed, lexicon)))
+    assert found.first()[0] > 0.9
+
+
 def test_url_parts_rules_and_terms(spark):
     urls = {"http://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", False),
             "https://example.net": ("example.net", "", None, False), "x://net/": ("net", "/", "net/", False),
