@@ -6,16 +6,20 @@ lexicon. The lexicon is split at random into subsets; a document's distinct term
 of each subset are sorted and hashed. Copies share all hashes, and edited copies
 share those of the subsets that the edit left alone.
 
-Terms are counted in a fixed number of hashed slots, so the lexicon has the same
-bounded size for any corpus.
+Each term is counted by itself. Only terms that enough documents have reach the
+lexicon, so its size is bounded by the mean number of terms per document, not by the
+number of documents.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 18
+#: The lexicon is a hash table of so many lists.
+SLOTS = 1 << 14
 SUBSETS = 64
 #: The lowest hash of each subset: a term's subset is the highest six bits of its hash.
 _LOWEST = [k << 58 for k in range(-SUBSETS // 2, SUBSETS // 2)]
@@ -30,23 +34,21 @@ def term_hashes(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text_col: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> Column:
-    """A bit for each slot, 1 if its terms are in the band, as a constant array of 64-bit integers.
+    """Hashes of the terms in the band, as a constant hash table.
 
-    Document frequencies cover all documents. At most ``SLOTS`` numbers reach the driver.
+    Document frequencies cover all documents. At most 1 / ``least`` times the mean number of distinct terms per
+    document reach the driver.
     """
     total = docs.count()
-    slots = F.array_distinct(F.transform(term_hashes(F.col(text_col)), lambda h: F.pmod(h, F.lit(SLOTS))))
-    counts = docs.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("n"))
-    masks = [0] * (SLOTS // 64)
-    for (slot,) in counts.where(F.col("n").between(least * total, most * total)).select("slot").collect():
-        masks[slot // 64] |= 1 << slot % 64
-    signed = (str(m - (m >> 63 << 64)) for m in masks)
-    return F.split(F.lit(",".join(signed)), ",").cast("array<long>")
+    counts = docs.select(F.explode(term_hashes(F.col(text_col))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    table: list[list[int]] = [[] for _ in range(SLOTS)]
+    for term in counts.where(F.col("n").between(least * total, most * total)).select("term").toArrow()["term"].to_pylist():
+        table[term % SLOTS].append(term)
+    return F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), "array<array<long>>")
 
 
 def _in_lexicon(lexicon: Column, term: Column) -> Column:
-    slot = F.pmod(term, F.lit(SLOTS))
-    return F.getbit(lexicon[F.floor(slot / 64).cast("int")], (slot % 64).cast("int")) == 1
+    return F.array_contains(lexicon[F.pmod(term, F.lit(SLOTS)).cast("int")], term)
 
 
 def subset_hashes(terms: Column) -> Column:

@@ -199,6 +199,17 @@ def test_every_term_of_the_lexicon_counts_in_fingerprints(spark):
     assert found.first()[0] > 0.9
 
 
+def test_lexicon_has_exactly_the_terms_in_the_band(spark):
+    # 20,000 terms of one document each, and ten that a fifth of all documents have
+    rows = [(" ".join([f"rare{i}x{k}" for k in range(200)] + [f"mid{k}" for k in range(10) if i % 5 == 0]),) for i in range(100)]
+    docs = spark.createDataFrame(rows, "text string")
+    lexicon = fingerprints.lexicon(docs, least=0.015, most=0.5)
+    sizes = spark.range(1).select(F.aggregate(lexicon, F.lit(0), lambda n, slot: n + F.size(slot)))
+    assert sizes.first()[0] == 10
+    found = docs.select(fingerprints.described(F.col("text"), lexicon)["in_band"].alias("found"))
+    assert found.where("found").count() == 20
+
+
 def test_url_parts_rules_and_terms(spark):
     urls = {"http://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", False),
             "https://example.net": ("example.net", "", None, False), "x://net/": ("net", "/", "net/", False),
