@@ -28,8 +28,8 @@ from shelfwatch.llm.words import SPACED_LOWER, mix, pieces, words
 from shelfwatch.session import run_dir
 
 BANDS, ROWS = 32, 5
-#: Signatures of sets that are 80 % alike agree on fewer than this share once in some hundred thousand pairs.
-LEAST_AGREEMENT = 0.66
+#: Signatures of sets that are 80 % alike agree on fewer than this share in two of a thousand million pairs.
+LEAST_AGREEMENT = 0.6
 BLOCK_ROWS = 1024
 
 _random = np.random.default_rng(90210)

@@ -97,6 +97,20 @@ def test_near_duplicates_equal_all_pairs(spark, rows, size):
         (r[0], len(s), least[g], r[0] == least[g]) for r, s, g in zip(rows, sets, group))
 
 
+def test_alike_sets_with_unlike_signatures_are_linked(spark):
+    whole = np.sort(np.array([7222882105210821168, 6680598812819383455, 2730933214008270873, 6331153997646625208,
+                              5224656101619993321], np.uint64))
+    part = whole[whole != 5224656101619993321]  # 80 % alike, but only 105 of 160 minima agree
+    brief = near_duplicates.signatures([whole, part]).astype(np.uint16)
+    assert (brief[0] == brief[1]).sum() == 105
+    contents = spark.createDataFrame(
+        [(node, bytearray(brief[k].tobytes()), bytearray(s.tobytes())) for node, k, s in ((1, 0, whole), (2, 1, part), (3, 0, whole))],
+        "node long, signature binary, shingles binary")
+    members = spark.createDataFrame([(7, 1), (7, 2), (7, 3)], "band long, node long")
+    labels = spark.createDataFrame([(1, 1), (2, 2), (3, 1)], "node long, label long")
+    assert [tuple(r) for r in near_duplicates._bridges(members, labels, contents, 80).collect()] == [(1, 2)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(5, k) for k in range(50, 90)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
