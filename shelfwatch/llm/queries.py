@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import bpe, classifier, decontaminate, fingerprints, near_duplicates, quality, sequences, substrings, suffixes, toxicity, url_terms
+from shelfwatch.llm import bpe, cap_filters, classifier, decontaminate, fingerprints, near_duplicates, quality, sequences, substrings, suffixes, toxicity, url_terms
 from shelfwatch.session import run_dir
 from shelfwatch.sources.tables import read_table
 
@@ -136,3 +136,8 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of each document among those whose two-word shingles are at least 80 % alike."""
     docs = read_table(spark, tables_dir, "documents")
     return near_duplicates.near_duplicates(docs, size=2).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of each embedding among those of its label with a cosine of at least 0.98."""
+    return cap_filters.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
