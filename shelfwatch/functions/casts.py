@@ -1,8 +1,9 @@
-"""Typed reads of JSON leaves parsed as text.
+"""Typed reads of JSON leaves.
 
 ``from_json`` with a string leaf keeps a number's own text ("1999.0"),
-unescapes a string and gives NULL for an absent key or a JSON null.  Each
-helper returns the typed value, or NULL when the text does not read as
+unescapes a string and gives NULL for an absent key or a JSON null.  Integer
+leaves are read as VARIANT, which tells the number 12.0 from the text "12.0".
+Each helper returns the typed value, or NULL when the leaf does not read as
 that type; the caller records the failure.
 """
 
@@ -13,27 +14,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def only_value(text: Column, schema: T.StructType) -> Column:
-    """The one JSON object that a text consists of, or NULL.
+_END = "_end_of_text"
 
-    Read as the only element of an array: Spark's parser stops after the
-    first value of a text, but not after an element, so text that follows
-    the object makes it invalid, as JSON requires.
+
+def only_value(text: Column, schema: T.StructType | T.VariantType) -> Column:
+    """The one JSON value that a text consists of (an object for a struct schema), or NULL.
+
+    Spark's parser stops after the first whole value, whatever follows it.  So the text is read as the
+    first element of an array whose second is the text's own hash: only if the text ends where its value
+    does are there two elements, of which the last is that hash.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    end = F.xxhash64(text).cast("string")
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+        end = F.concat(F.lit(f'{{"{_END}":'), end, F.lit("}"))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    last = F.get(parsed, F.lit(1))
+    last = last[_END] if isinstance(schema, T.StructType) else F.try_variant_get(last, "$", "string")
+    return F.when((F.size(parsed) == 2) & (last == F.xxhash64(text).cast("string")), F.get(parsed, F.lit(0)))
 
 
-_INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?([eE][+]?[0-9]+)?$"
 _NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def text_integer(t: Column, dtype: T.DataType) -> Column:
-    """An integral number or integer text ('12', 12, 12.0); anything else is NULL."""
-    s = F.trim(t)
-    whole = s.try_cast("decimal(38,0)")
-    exact = s.try_cast("decimal(38,10)")
-    return F.when(s.rlike(_INTEGRAL_TEXT) & (whole == exact), whole.try_cast(dtype.simpleString()))
+def variant_integer(v: Column, dtype: T.DataType) -> Column:
+    """An integral number (12, 12.0) or a text of digits ('12'); anything else is NULL."""
+    kind, text = F.schema_of_variant(v), F.try_variant_get(v, "$", "string")
+    exact = F.try_variant_get(v, "$", "decimal(38,10)")
+    return (F.when(kind == "STRING", F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(dtype.simpleString())))
+            .when((kind != "BOOLEAN") & (exact == F.floor(exact)), exact.try_cast(dtype.simpleString())))
 
 
 def text_decimal(t: Column, dtype: T.DecimalType) -> Column:
@@ -53,10 +62,10 @@ def text_timestamp_ntz(t: Column) -> Column:
     return F.when(ok, t.try_cast("timestamp_ntz"))
 
 
-def from_text(t: Column, dtype: T.DataType) -> Column:
-    """Dispatch a text leaf on the target type."""
+def from_leaf(t: Column, dtype: T.DataType) -> Column:
+    """Read a leaf as the target type: a VARIANT for integers, else a text."""
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return text_integer(t, dtype)
+        return variant_integer(t, dtype)
     if isinstance(dtype, T.DecimalType):
         return text_decimal(t, dtype)
     if isinstance(dtype, T.BooleanType):

@@ -54,11 +54,12 @@ MESSAGE_FIELDS = [
 ]
 MESSAGE_FIELD_NAMES = [name for name, _ in MESSAGE_FIELDS]
 
-# Wire schema of a message value: every leaf read as text (a number keeps its
-# own digits) and cast afterwards, so one bad leaf never hides the others.
-MESSAGE_WIRE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in MESSAGE_FIELD_NAMES]
-)
+# Wire schema of a message value: every leaf is cast afterwards, so one bad leaf
+# never hides the others.  Integers keep their JSON kind, other leaves their text.
+MESSAGE_WIRE_SCHEMA = T.StructType([
+    T.StructField(name, T.VariantType() if isinstance(dtype, (T.LongType, T.IntegerType)) else T.StringType())
+    for name, dtype in MESSAGE_FIELDS
+])
 
 # Kafka-shaped message rows, as landed in a topic folder.
 MESSAGE_SCHEMA = T.StructType([
@@ -79,13 +80,6 @@ PAGE_ROW_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# Body of a catalog response.  ``data`` and ``meta`` stay VARIANT so that a
-# wrongly shaped member does not make the whole page unreadable.
-PAGE_BODY_SCHEMA = T.StructType([
-    T.StructField("data", T.VariantType()),
-    T.StructField("meta", T.VariantType()),
-])
-
 _V = T.VariantType()
 
 # One catalog item; leaves are VARIANT to keep their JSON kind.

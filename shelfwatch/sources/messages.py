@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from shelfwatch.functions import casts
 from shelfwatch.functions.casts import only_value
@@ -33,20 +34,24 @@ def value_text(value: Column) -> Column:
 
 
 def parse_values(messages: DataFrame) -> DataFrame:
-    """Parse each value once into text leaves, one column per field.
+    """Parse each value once into leaves, one column per field.
 
     The parse sits inside a generator (``inline`` of a one-element array),
     which filters cannot be pushed through, so later tests on the parsed
     fields never re-run the JSON parser.  Adds ``malformed`` (value not
-    UTF-8 or not a JSON object) and ``_w_<field>``, the field's text, NULL
-    for a malformed value.
+    UTF-8 or not a JSON object) and ``_w_<field>``, the field's leaf, NULL
+    for a malformed value and for an absent or null field.
     """
     text = value_text(F.col("value"))
     is_object = F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
     parsed = messages.select("*", F.inline(F.array(F.struct(
         only_value(text, MESSAGE_WIRE_SCHEMA).alias("_wire"), is_object.alias("_is_object")))))
     malformed = ~F.col("_is_object") | F.col("_wire").isNull()
-    leaves = [F.when(~malformed, F.col("_wire")[name]).alias(f"_w_{name}") for name in MESSAGE_FIELD_NAMES]
+    leaves = []
+    for field in MESSAGE_WIRE_SCHEMA:
+        leaf = F.col("_wire")[field.name]
+        there = ~malformed & ~F.is_variant_null(leaf) if field.dataType == VariantType() else ~malformed
+        leaves.append(F.when(there, leaf).alias(f"_w_{field.name}"))
     return parsed.select(
         *[c for c in messages.columns],
         F.inline(F.array(F.struct(malformed.alias("malformed"), *leaves))))
@@ -71,7 +76,7 @@ def decode_messages(messages: DataFrame, distinct: bool = True, keep: tuple[str,
     errors = []
     for name, dtype in MESSAGE_FIELDS:
         leaf = F.col(f"_w_{name}")
-        value = casts.from_text(leaf, dtype)
+        value = casts.from_leaf(leaf, dtype)
         errors.append(F.when(leaf.isNotNull() & value.isNull(), F.lit(name)))
         cols.append(value.alias(name))
     for name in ("product_id", "record_hash", "collected_at"):

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import json
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwatch.functions.pyjson import fingerprint_from_variants
 from shelfwatch.plans import catalog
+from shelfwatch.schemas import PAGE_ROW_SCHEMA
+from shelfwatch.sources import pages
 
 
 def _obj(v):
@@ -69,3 +74,30 @@ def test_counts_agree_with_items(spark, data_root):
     counts = catalog.ingestion_counts(spark, tables)
     total = counts.agg({"items_kept": "sum"}).first()[0]
     assert total == catalog.catalog_items(spark, tables).count()
+
+
+def test_fingerprint_writes_values_as_the_json_encoder(spark):
+    """Items made up for this test, with numbers and texts in all their forms."""
+    forms = ["1999", "1999.0", "1999.90", "0.1", "0.0001", "0.00001", "0.000012", "1e3", "1.5e-7", "123456789.25", "1e16", "2.5e+20", "12345678901234567890",
+             "-3.50", "0", "0.0", "true", "null", '"12"', '"a \\" \\\\ \\n\\t\\u0001\\u007f / ç 日本 👍🏽"', '""', "12345678.5e0"]
+    rows = [(f'{{"price": {a}, "title": {b}, "id": {b}}}',) for a, b in zip(forms, forms[7:] + forms[:7])]
+    v = F.parse_json("body")
+    leaf = {name: F.try_variant_get(v, f"$.{name}", "variant") for name in ("id", "title", "price", "stock")}
+    digest = fingerprint_from_variants(leaf["id"], leaf["title"], leaf["price"], leaf["price"], leaf["stock"], leaf["stock"], leaf["stock"])
+    df = spark.createDataFrame(rows, "body string").select("body", digest.alias("digest"))
+    assert "Python" not in df._jdf.queryExecution().toString()
+    for body, found in df.collect():
+        item = json.loads(body)
+        record = {"condition": "new", "free_shipping": None, "original_price": item["price"], "price": item["price"],
+                  "product_id": item["id"], "seller_id": None, "stock": None, "title": item["title"]}
+        assert found == hashlib.sha256(json.dumps(record, sort_keys=True).encode()).hexdigest(), body
+
+
+@pytest.mark.parametrize("body, bad, kept", [
+    ('{"data": [{"id": 1}]}', 0, 2), ('{"data": [{"id": 1}]}] x', 1, 1), ('{"data": [{"id": 1}]} {}', 1, 1),
+    ("[]", 0, 0), ("null", 0, 0), ("5", 0, 0), ('{"data": 7}', 0, 0), ("{", 1, 1), ("", 1, 1)])
+def test_a_valid_page_without_items_ends_its_crawl(spark, body, bad, kept):
+    noon = datetime(2026, 1, 1, 12)
+    landed = spark.createDataFrame([("c", 1, noon, body), ("c", 2, noon, '{"data": [{"id": 2}]}')], PAGE_ROW_SCHEMA)
+    counts = pages.ingestion_counts(landed, pages.parse_pages(landed)).first()
+    assert (counts.bad_pages, counts.pages_kept) == (bad, kept)

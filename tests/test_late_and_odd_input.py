@@ -41,13 +41,22 @@ def test_two_publishes_have_different_offsets(spark):
 
 @pytest.mark.parametrize("value, malformed", [
     ('{"product_id": 2}', False), ('\n\t{"product_id": 2} \n', False), ('{"product_id": 1, "product_id": 2}', False),
-    ('{"product_id": 2} trailing', True), ('{"product_id": 2}, {}', True), ("{'product_id': 2}", True), ("[1]", True),
+    ('{"product_id": 2} trailing', True), ('{"product_id": 2}] trailing', True), ('{"product_id": 2}, {}] x', True), ('{"product_id": 2}, {}', True), ("{'product_id': 2}", True), ("[1]", True),
     ('{"product_id": ', True), ("", True), ("2", True)])
 def test_a_value_is_one_json_object(spark, value, malformed):
     row = msg.decode_messages(spark.createDataFrame([message(value)], MESSAGE_SCHEMA)).first()
     assert (row.malformed, row.product_id) == (malformed, None if malformed else 2)
 
 
+@pytest.mark.parametrize("value, expected", [
+    ("12", 12), ("12.0", 12), ("1.2e1", 12), ('"12"', 12), ("-3", -3), ('"12.0"', None), ('" 7 "', None), ("12.5", None), ("true", None),
+    ('"10+"', None), ("[1]", None), ("99999999999999999999", None), ("null", None)])
+def test_integers_are_whole_numbers_or_texts_of_digits(spark, value, expected):
+    row = msg.decode_messages(spark.createDataFrame([message(f'{{"product_id": {value}}}')], MESSAGE_SCHEMA)).first()
+    assert (row.product_id, row.cast_errors) == (expected, [] if expected or value == "null" else ["product_id"])
+    assert row.has_product_id == (value != "null")
+
+
 def test_quantiles_of_tied_prices(spark):
     rows = [(NOON, Decimal(10))] * 40 + [(NOON, Decimal(20))] * 60
     found = trends.approx_price_quantiles(spark.createDataFrame(rows, "collected_at timestamp_ntz, price decimal(18,4)")).first()
