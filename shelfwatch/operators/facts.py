@@ -60,10 +60,14 @@ def estimated_sales(stock: Column, prev_stock: Column) -> Column:
             .otherwise(prev_stock - stock)).cast("int")
 
 
+def with_sales(staged: DataFrame) -> DataFrame:
+    """Staged rows with the previous stock and the units sold since then."""
+    return with_previous_stock(staged).withColumn("sales_estimated", estimated_sales(F.col("stock"), F.col("prev_stock")))
+
+
 def fact_wide(states: DataFrame) -> DataFrame:
     """Fact rows with the history columns still attached (seller state...)."""
-    withprev = with_previous_stock(staged_wide(states))
-    return withprev.withColumn("sales_estimated", estimated_sales(F.col("stock"), F.col("prev_stock")))
+    return with_sales(staged_wide(states))
 
 
 def price_facts(states: DataFrame) -> DataFrame:

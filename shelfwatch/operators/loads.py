@@ -9,7 +9,7 @@ the history without rebuilding them whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.pyjson import fingerprint_from_typed
@@ -19,7 +19,7 @@ from shelfwatch.operators.sequence import neighbour_values, position_in_sequence
 from shelfwatch.schemas import HISTORY_COLUMNS
 from shelfwatch.session import cut_lineage
 from shelfwatch.sources import messages as msg
-from shelfwatch.sources.history import append_new, open_history
+from shelfwatch.sources.history import append_new, open_history, product_bucket
 
 STATE_COLUMNS = [c for c in HISTORY_COLUMNS if c != "inserted_at"]
 
@@ -38,14 +38,16 @@ def load_messages(spark: SparkSession, messages: DataFrame, history_path: str, r
                   seed: DataFrame | None = None) -> DataFrame:
     """Load one batch of messages; return the states it appended.
 
-    Rejects (partition, offset, key, reason) overwrite ``rejects_path``, so a
-    replayed batch rewrites the same rows.  Valid messages are reduced to the
+    Refused messages are kept whole, with their reason, and overwrite ``rejects_path``, so
+    a replayed batch rewrites the same rows.  Valid messages are reduced to the
     first arrival of each (product_id, record_hash) and appended when the
     history does not hold that key, stamped with the load time.  The history
     is created when absent (from ``seed`` when given).
     """
-    valid, rejects = split_batch(messages)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    decoded = msg.with_reason(msg.decode_messages(messages, keep=("key", "value")))
+    decoded = cut_lineage(decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+    valid = decoded.where(F.col("reason").isNull())
+    msg.quarantined(decoded).write.mode("overwrite").parquet(rejects_path)
     open_history(spark, history_path, seed)
     firsts = msg.first_seen(valid.select(*STATE_COLUMNS, *msg.ARRIVAL)).select(*STATE_COLUMNS)
     return append_new(spark, firsts, history_path)
@@ -121,11 +123,6 @@ def state_intervals(states: DataFrame) -> DataFrame:
                          F.col("valid_to").isNull().alias("is_current"), "version")
 
 
-def product_bucket(buckets: int) -> Column:
-    """The fact table's partition column: a stable hash bucket of the product."""
-    return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
-
-
 def write_fact(facts: DataFrame, path: str, buckets: int) -> None:
     """Write the price fact partitioned by product bucket."""
     (facts.withColumn("product_bucket", product_bucket(buckets))

@@ -77,3 +77,13 @@ def position_in_sequence(df: DataFrame, keys: list[str], order: list[Column], ch
     offsets = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     d = d.join(offsets, [*keys, "_chunk"], "left")
     return d.withColumn(name, (F.col("_pos") + F.col("_offset")).cast("int")).drop("_chunk", "_pos", "_offset")
+
+
+def running_count(df: DataFrame, keys: list[str], order: list[Column], chunk: Column, counted: Column, name: str) -> DataFrame:
+    """The number of rows before each row in its key's order for which ``counted`` holds, chunked as above."""
+    d = df.withColumns({"_chunk": chunk, "_one": F.when(counted, 1).otherwise(0)})
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = d.groupBy(*keys, "_chunk").agg(F.sum("_one").alias("_n")).select(*keys, "_chunk", F.sum("_n").over(before).alias("_offset"))
+    d = d.withColumn("_inside", F.sum("_one").over(in_chunk)).join(offsets, [*keys, "_chunk"])
+    return d.withColumn(name, F.coalesce("_inside", F.lit(0)) + F.coalesce("_offset", F.lit(0))).drop("_chunk", "_one", "_inside", "_offset")

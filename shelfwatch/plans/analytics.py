@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import components, modeling, offers, promotions, staging, trends
+from shelfwatch.operators import components, discounts, modeling, offers, promotions, restatements, staging, trends
 from shelfwatch.operators.facts import price_facts
 from shelfwatch.sources.tables import listing_states, read_table
 
@@ -126,3 +126,13 @@ def promotion_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_price_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each seller's price of a phone model against the day's cheapest offer of the same model."""
     return offers.seller_price_position(read_table(spark, tables_dir, "market_offers"))
+
+
+def daily_sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's estimated sales as they stood at its end, and what rows stored later changed."""
+    return restatements.daily_sales_restatement(listing_states(spark, tables_dir))
+
+
+def inflated_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounted listings whose crossed-out price is above any price of the 30 days before."""
+    return discounts.inflated_discounts(_facts(spark, tables_dir))

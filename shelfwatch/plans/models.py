@@ -1,25 +1,30 @@
 """Publishing the models, running the declared checks, and the hourly run.
 
-``publish`` builds the staging relation and the five marts from a history,
-writes each to its own folder and registers it as a view by name.  The
-fact is written once and the marts are computed from the written copy, so
-the window over the history runs once per publish.
+``publish`` builds the staging relation and the five marts from a history and
+writes each to its own folder, registered as a view by name; ``publish_tables``
+writes them as tables of the catalog, which every session can read.  The fact is
+built from the written staging relation and the marts from the written fact, so
+the history is read once per publish.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import loads, marts, quality, staging
-from shelfwatch.operators.facts import price_facts
+from shelfwatch.operators.facts import FACT_COLUMNS, price_facts, with_sales
 from shelfwatch.session import run_dir
-from shelfwatch.sources.history import read_history
+from shelfwatch.sources.history import open_history, read_history
 from shelfwatch.sources.tables import listing_messages, listing_states
 
 # Published relation names, in publishing order.
 RELATIONS = ("stg_smartphones", "dim_sellers", "fct_smartphone_prices", "mart_sellers",
              "mart_products_price_changed", "metrics")
+#: Schema of the staging relation and of the others in the catalog.
+STAGING_SCHEMA, MARTS_SCHEMA = "dbt_stg", "dbt_marts"
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -27,24 +32,56 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish(states: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write the six relations below ``out_dir`` and register each as a view."""
-    staged = _write(staging.stage(states), f"{out_dir}/stg_smartphones")
-    dim = _write(marts.seller_dimension(staged), f"{out_dir}/dim_sellers")
-    facts = _write(price_facts(states), f"{out_dir}/fct_smartphone_prices")
-    published = {
+def _build(states: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """The six relations by name; ``write`` stores one under its name and reads it back."""
+    staged = write(staging.stage(states), "stg_smartphones")
+    facts = write(with_sales(staged).select(*FACT_COLUMNS), "fct_smartphone_prices")
+    return {
         "stg_smartphones": staged,
-        "dim_sellers": dim,
+        "dim_sellers": write(marts.seller_dimension(staged), "dim_sellers"),
         "fct_smartphone_prices": facts,
-        "mart_sellers": _write(marts.seller_scores(facts), f"{out_dir}/mart_sellers"),
-        "mart_products_price_changed": _write(marts.price_changes(facts), f"{out_dir}/mart_products_price_changed"),
-        "metrics": _write(marts.collection_metrics(facts), f"{out_dir}/metrics"),
+        "mart_sellers": write(marts.seller_scores(facts), "mart_sellers"),
+        "mart_products_price_changed": write(marts.price_changes(facts), "mart_products_price_changed"),
+        "metrics": write(marts.collection_metrics(facts), "metrics"),
     }
+
+
+def publish(states: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the six relations below ``out_dir`` and register each as a view of this session."""
+    published = _build(states, lambda df, name: _write(df, f"{out_dir}/{name}"))
     for name, df in published.items():
         df.createOrReplaceTempView(name)
     return published
 
 
+def table_name(relation: str) -> str:
+    """A published relation's name in the catalog, with its schema."""
+    return f"{STAGING_SCHEMA if relation.startswith('stg_') else MARTS_SCHEMA}.{relation}"
+
+
+def publish_tables(states: DataFrame, location: str | None = None) -> dict[str, DataFrame]:
+    """Write the six relations as tables of the catalog, each in place of its earlier version.
+
+    Missing schemas are created, below ``location`` if given, else in the warehouse.  A relation is away
+    while its new version is being written, so readers should come between publications.
+    """
+    spark = states.sparkSession
+    for schema in (STAGING_SCHEMA, MARTS_SCHEMA):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}" + (f" LOCATION '{location}/{schema}'" if location else ""))
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.format("parquet").mode("overwrite").saveAsTable(table_name(name))
+        return spark.table(table_name(name))
+
+    return _build(states, write)
+
+
+def published_rows(spark: SparkSession) -> dict[str, int]:
+    """Rows of each relation as a new session finds them by name."""
+    reader = spark.newSession()
+    return {name: reader.table(table_name(name)).count() for name in RELATIONS}
+
+
 def row_counts(published: dict[str, DataFrame]) -> DataFrame:
     """(relation, rows) for each published relation; counts read from the written files."""
     spark = next(iter(published.values())).sparkSession
@@ -83,3 +120,15 @@ def hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                         seed=listing_states(spark, tables_dir))
     published = publish(read_history(spark, f"{out}/history"), f"{out}/models")
     return checks(published, out).select("model", "column", "check", F.col("failures"))
+
+
+def republish_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the models as tables, load the messages, and publish again; rows by name after each publication."""
+    out = run_dir(spark, "republish")
+    publish_tables(open_history(spark, f"{out}/history", listing_states(spark, tables_dir)), out)
+    before = published_rows(spark)
+    loads.load_messages(spark, listing_messages(spark, tables_dir), f"{out}/history", f"{out}/rejects")
+    publish_tables(read_history(spark, f"{out}/history"), out)
+    after = published_rows(spark)
+    rows = [(*table_name(name).split("."), before[name], after[name]) for name in RELATIONS]
+    return spark.createDataFrame(rows, "schema string, relation string, rows_before bigint, rows_after bigint")

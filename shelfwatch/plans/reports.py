@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import condition_of
 from shelfwatch.operators import facts as fct
-from shelfwatch.operators import insights, marts, quality, staging
+from shelfwatch.operators import audits, insights, marts, quality, staging
 from shelfwatch.sources.tables import listing_states
 
 
@@ -24,6 +24,11 @@ def accessory_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.drop_accessories(listing_states(spark, tables_dir))
 
 
+def accessory_word_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each word of the accessory filter drops, by catalog category."""
+    return audits.accessory_words(listing_states(spark, tables_dir))
+
+
 def listing_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored listing classified new or used from its title."""
     return listing_states(spark, tables_dir).select(
@@ -96,11 +101,6 @@ def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.relationship_failures(facts, dim)
 
 
-def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged, dim, facts = _models(spark, tables_dir)
-    return quality.check_report(staged, dim, facts)
-
-
 def price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.price_summary(_facts(spark, tables_dir))
 

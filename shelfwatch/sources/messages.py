@@ -111,6 +111,12 @@ def contract_rejects(decoded: DataFrame) -> DataFrame:
             .select("partition", "offset", F.col("key_text").alias("key"), "reason"))
 
 
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """Refused messages as they came, with the reason; ``decoded`` still has the columns ``key`` and ``value``."""
+    return (with_reason(decoded).where(F.col("reason").isNotNull())
+            .select("partition", "offset", "timestamp", "key", "value", "reason"))
+
+
 def valid_messages(decoded: DataFrame) -> DataFrame:
     """Messages that satisfy the raw history's contract."""
     return with_reason(decoded).where(F.col("reason").isNull()).drop("reason")
