@@ -1,41 +1,46 @@
 """Monitors over the message stream: hourly metrics, price alerts, current
 prices and feed volume.
 
-Re-landed copies of a message (same partition and offset) are dropped by an
-exact deduplication that never expires, and windows on collection time never
-close, so a message that is read or collected late still counts in its window.
+Messages that an earlier batch has read are told by the ledger of offsets read so
+far, which never expires, and windows on collection time never close, so a message
+that is read or collected late still counts once in its window.
 Aggregates are written per micro-batch as mergeable partial rows; the
 final tables are exact merges of those partials.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.times import clock_hour
 from shelfwatch.operators.loads import split_batch
 from shelfwatch.operators.sequence import neighbour_values
+from shelfwatch.session import cut_lineage
 from shelfwatch.sources import messages as msg
+from shelfwatch.streaming import ledger
 from shelfwatch.streaming.consumer import earlier_batches, first_unseen, write_batch
 
 
-def distinct_messages(stream: DataFrame) -> DataFrame:
-    """The stream without re-landed copies of a (partition, offset).
-
-    The positions seen so far are kept for good, so a partition that lags
-    behind the others loses nothing.  With the RocksDB state store they
-    are held on disk.
-    """
-    return stream.dropDuplicates(["partition", "offset"])
-
-
 def _run(stream: DataFrame, fn, checkpoint: str) -> StreamingQuery:
     return (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def _run_partials(stream: DataFrame, partials: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> StreamingQuery:
+    """Write the partial aggregates of each batch's new messages, then enter them into the ledger beside ``path``."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        read = f"{path}_read"
+        fresh = cut_lineage(ledger.unread(batch, ledger.last_version(batch.sparkSession, read, batch_id)))
+        write_batch(partials(fresh), path, batch_id)
+        ledger.note_batch(fresh, batch_id, read)
+
+    return _run(stream, step, checkpoint)
+
+
 # ---- hourly collection metrics -------------------------------------------------
 
 def metrics_partials(batch: DataFrame) -> DataFrame:
@@ -49,8 +54,7 @@ def metrics_partials(batch: DataFrame) -> DataFrame:
 def collection_metrics(spark: SparkSession, stream: DataFrame, partials_path: str,
                        checkpoint: str) -> StreamingQuery:
     """Start the hourly-metrics stream, writing partial aggregates per batch."""
-    return _run(distinct_messages(stream),
-                lambda df, bid: write_batch(metrics_partials(df), partials_path, bid), checkpoint)
+    return _run_partials(stream, metrics_partials, partials_path, checkpoint)
 
 
 def merge_collection_metrics(partials: DataFrame) -> DataFrame:
@@ -66,15 +70,13 @@ def merge_collection_metrics(partials: DataFrame) -> DataFrame:
 
 def volume_partials(batch: DataFrame) -> DataFrame:
     """Per (partition, arrival hour, key): messages and value bytes, malformed included."""
-    rows = batch.dropDuplicates(["partition", "offset"])
-    return rows.groupBy("partition", clock_hour(F.col("timestamp")).alias("window_start"), "key").agg(
+    return batch.groupBy("partition", clock_hour(F.col("timestamp")).alias("window_start"), "key").agg(
         F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length("value")).alias("bytes"))
 
 
 def feed_volume(spark: SparkSession, stream: DataFrame, partials_path: str, checkpoint: str) -> StreamingQuery:
     """Start the feed-volume stream, writing partial counts per batch."""
-    return _run(distinct_messages(stream),
-                lambda df, bid: write_batch(volume_partials(df), partials_path, bid), checkpoint)
+    return _run_partials(stream, volume_partials, partials_path, checkpoint)
 
 
 def merge_feed_volume(partials: DataFrame) -> DataFrame:
@@ -96,7 +98,8 @@ def price_alert_batch(batch: DataFrame, batch_id: int, alerts_path: str, priced_
     is the state that outlives a restart: a re-sent copy (equal key and value) is
     neither compared nor compared with. Of earlier batches, a product's rows are read
     back from the last one before the batch on, so a message that is read late meets
-    its true predecessor.
+    its true predecessor, and the message after it is compared again.  What is written
+    for a message replaces what earlier batches wrote (``read_alerts``).
     """
     spark, arrival = batch.sparkSession, F.struct(*msg.ARRIVAL)
     text = F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256)), 256)
@@ -116,8 +119,8 @@ def price_alert_batch(batch: DataFrame, batch_id: int, alerts_path: str, priced_
         since = known.where(arrival >= F.col("begin")).select(fresh.columns)
         rows = rows.unionByName(before.unionByName(since).withColumn("fresh", F.lit(False)))
     compared = neighbour_values(rows, ["product_id"], [F.col(c) for c in msg.ARRIVAL], clock_hour(F.col("timestamp")),
-                                ["price"], names={"price": "old_price"}, order_key=arrival)
-    write_batch(compared.where("fresh and old_price <> price").select(
+                                ["price", "fresh"], names={"price": "old_price", "fresh": "after_fresh"}, order_key=arrival)
+    write_batch(compared.where("fresh and old_price <> price or not fresh and after_fresh").select(
         "product_id", "partition", "offset", "old_price", F.col("price").alias("new_price"), "collected_at"),
         alerts_path, batch_id)
 
@@ -128,6 +131,13 @@ def price_alerts(spark: SparkSession, stream: DataFrame, alerts_path: str, price
     return _run(stream, lambda df, bid: price_alert_batch(df, bid, alerts_path, priced_path), checkpoint)
 
 
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The price changes, each message as last compared; changes that a late message undid are left out."""
+    newest = Window.partitionBy("partition", "offset").orderBy(F.desc("batch_id"))
+    rows = spark.read.parquet(alerts_path).withColumn("_turn", F.row_number().over(newest))
+    return rows.where("_turn = 1 and old_price <> new_price").drop("_turn", "batch_id")
+
+
 # ---- current price per product ------------------------------------------------------
 
 CURRENT_PRICE_COLUMNS = ["product_id", "price", "stock", "seller_id", "collected_at", "partition", "offset"]

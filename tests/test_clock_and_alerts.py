@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.times import clock_hour
 from shelfwatch.operators.audits import late_arrivals
 from shelfwatch.schemas import MESSAGE_SCHEMA
-from shelfwatch.streaming.monitors import price_alert_batch
+from shelfwatch.streaming.monitors import price_alert_batch, read_alerts
 
 
 def test_times_do_not_depend_on_the_session_zone(spark):
@@ -40,7 +40,7 @@ def test_price_alerts_pass_over_copies_and_place_late_messages(spark, tmp_path):
         price_alert_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), number, f"{tmp_path}/alerts", f"{tmp_path}/priced")
 
     def alerts() -> list[tuple[int, int, int]]:
-        found = spark.read.parquet(f"{tmp_path}/alerts").select("offset", "old_price", "new_price").collect()
+        found = read_alerts(spark, f"{tmp_path}/alerts").select("offset", "old_price", "new_price").collect()
         return sorted((r.offset, int(r.old_price), int(r.new_price)) for r in found)
 
     batch(0, (1, 1, 10.0), (2, 2, None), (3, 3, 12.0))
@@ -48,5 +48,7 @@ def test_price_alerts_pass_over_copies_and_place_late_messages(spark, tmp_path):
     batch(1, (4, 1, 10.0), (5, 5, 12.0), (7, 7, 15.0))  # the first is a copy of the very first message
     batch(1, (4, 1, 10.0), (5, 5, 12.0), (7, 7, 15.0))  # a replay changes nothing
     assert alerts() == [(3, 10, 12), (7, 12, 15)]
-    batch(2, (6, 6, 11.0), (8, 8, 15.0))  # the first is read late; its predecessor cost 12
-    assert alerts() == [(3, 10, 12), (6, 12, 11), (7, 12, 15)]
+    batch(2, (6, 6, 11.0), (8, 8, 15.0))  # the first is read late; its predecessor cost 12, and the next message follows it
+    assert alerts() == [(3, 10, 12), (6, 12, 11), (7, 11, 15)]
+    batch(3, (2, 9, 12.0))  # read late, and the change to 12 came with it
+    assert alerts() == [(2, 10, 12), (6, 12, 11), (7, 11, 15)]
