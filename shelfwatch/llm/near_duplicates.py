@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.graph import components
@@ -138,37 +138,62 @@ def _links(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
 
 
 def _bridges(members: DataFrame, labels: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Pairs of components (``a``, ``b``) with a link between nodes that share a bucket."""
+    """Pairs of components (``a``, ``b``) with a link between nodes that share a bucket.
+
+    Nodes outside a bucket's largest component ask all others. Both sides are dealt to blocks, so that a task never
+    has more than two blocks at once. Signatures are compared first, and only nodes with a likely partner bring their sets.
+    """
     placed = members.select("band", "node").join(labels, "node")
     sizes = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"),
-                                     F.count("*").alias("parts")).where("parts > 1 and size > 2")
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    rows = placed.join(main, "band").join(contents, "node").withColumn("blocks", blocks)
-    every = rows.withColumn("block", F.pmod(F.hash("node"), F.col("blocks"))).withColumn("asks", F.lit(False))
-    queries = rows.where("label <> main").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True))
-    columns = ["band", "block", "asks", "label", "signature", "shingles"]
-
-    def compare(table: pa.Table) -> pa.Table:
+    main = sizes.groupBy("band").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"), F.max("n").alias("most"),
+        F.count("*").alias("parts")).where("parts > 1 and size > 2")
+    blocks, ask_blocks = (F.ceil(n / BLOCK_ROWS).cast("int") for n in (F.col("size"), F.col("size") - F.col("most")))
+    rows = placed.join(main, "band").select(
+        "band", "node", "label", (F.col("label") != F.col("main")).alias("outside"), blocks.alias("blocks"), ask_blocks.alias("ask_blocks"))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def tiles(rows: DataFrame) -> GroupedData:
+        columns = [c for c in rows.columns if c not in ("outside", "blocks", "ask_blocks")]
+        block = F.pmod(F.hash("node"), F.col("blocks")).alias("block")
+        ask_block = F.pmod(F.hash(F.col("node"), F.lit(1)), F.col("ask_blocks")).alias("ask_block")
+        told = rows.select(*columns, F.lit(False).alias("asks"), block, every("ask_blocks").alias("ask_block"))
+        asking = rows.where("outside").select(*columns, F.lit(True).alias("asks"), every("blocks").alias("block"), ask_block)
+        return told.union(asking).groupBy("band", "block", "ask_block")
+
+    def likely(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        """Each asking row with the rows of other components whose signatures are close."""
         asks, label = table["asks"].to_numpy(), table["label"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
         brief = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(label), -1)
         # a pair that shares several buckets is compared in the first of them only
         band = int(np.argmax((brief == brief[0]).reshape(-1, BANDS, ROWS).all((0, 2))))
-        found: set[tuple[int, int]] = set()
         for i in np.flatnonzero(asks).tolist():
             near = np.flatnonzero(~asks & (label != label[i]))
             same = brief[near] == brief[i]
             first = same.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band
-            for j in near[first & (same.mean(1) >= LEAST_AGREEMENT)].tolist():
+            yield i, near[first & (same.mean(1) >= LEAST_AGREEMENT)]
+
+    def partners(table: pa.Table) -> pa.Table:
+        found = [np.append(near, i) for i, near in likely(table) if len(near)]
+        rows = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        return table.select(["band", "node"]).take(rows)
+
+    def compare(table: pa.Table) -> pa.Table:
+        label = table["label"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        found: set[tuple[int, int]] = set()
+        for i, near in likely(table):
+            for j in near.tolist():
                 pair = (min(label[i], label[j]), max(label[i], label[j]))
                 if pair not in found and alike(sets[i], sets[j], percent):
                     found.add(pair)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return every.select(columns).union(queries.select(columns)).groupBy("band", "block").applyInArrow(
-        compare, "a long, b long").distinct()
+    brief = contents.select("node", "signature")
+    wanted = tiles(rows.join(brief, "node")).applyInArrow(partners, "band long, node long").distinct()
+    return tiles(rows.join(wanted, ["band", "node"]).join(contents, "node")).applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",

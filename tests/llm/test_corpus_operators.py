@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AccumulatorParam
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -284,3 +286,39 @@ def test_pipeline_on_odd_tables(spark, data_root):
     found = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert 0 < found.count() < spark.read.parquet(f"{data_root}/odd/documents.parquet").count()
     assert found.where("ids is null").count() == 0
+
+
+class Largest(AccumulatorParam):
+    def zero(self, value):
+        return value
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
+def test_a_bucket_of_unlinked_texts_is_compared_in_bounded_tiles(spark, monkeypatch):
+    """Texts made up here: all share a bucket, and 20 have a near copy."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 64)
+    rng = random.Random(12)
+    texts = [[f"s{i}" for i in range(60)] + [f"w{rng.randrange(10**9)}" for _ in range(40)] for _ in range(500)]
+    texts += [words[:-1] + ["end"] for words in texts[:20]]
+    sets = near_duplicates.shingle_sets(pa.array([" ".join(t) for t in texts]), 1)
+    nodes = [near_duplicates.node_of(s) for s in sets]
+    brief = near_duplicates.signatures(sets).astype(np.uint16)
+    brief[:, : near_duplicates.ROWS] = 7
+    contents = spark.createDataFrame([(n, b.tobytes(), s.tobytes()) for n, b, s in zip(nodes, brief, sets)],
+                                     "node long, signature binary, shingles binary")
+    members = contents.select(F.lit(1).cast("long").alias("band"), "node")
+    largest, apply = spark.sparkContext.accumulator(0, Largest()), GroupedData.applyInArrow
+
+    def counted(self, function, schema):
+        def step(table):
+            largest.add(table.num_rows)
+            return function(table)
+
+        return apply(self, step, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    found = near_duplicates._bridges(members, contents.select("node", F.col("node").alias("label")), contents, 80).collect()
+    assert {tuple(sorted(r)) for r in found} == {tuple(sorted((nodes[i], nodes[500 + i]))) for i in range(20)}
+    assert 64 < largest.value < 4 * 64
