@@ -1,12 +1,8 @@
-"""Connected components of sellers linked by the products they share.
-
-Sellers and products form a bipartite graph with one edge per distinct
-(product, seller) pair.  Labels start as each seller's own id and spread by
-alternating minimum steps (seller -> product -> seller) until no label
-changes, which takes about as many rounds as the longest chain of
-transfers.  Every round is two joins and two grouped minimums over the edge
-list, and the labels are checkpointed to the shared folder each round so
-the plan stays short and a lost executor repeats at most one round.
+"""Connected components, and sellers linked by the products that passed between them.
+
+Components are found by alternating large-star and small-star steps. Each step is a
+grouped minimum and a join over the edges, and the edges are checkpointed to the shared
+folder after each round, so the plan stays short and a lost executor repeats one round.
 """
 
 from __future__ import annotations
@@ -17,27 +13,47 @@ from pyspark.sql import functions as F
 from shelfwatch.session import cut_lineage
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node next to it or itself."""
+    both = edges.union(edges.select("b", "a")).toDF("u", "v")
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    return down.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).union(least.select("u", "m"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """The smallest node of its component, ``label``, for each ``node`` of the edges (``a``, ``b``).
+
+    Steps alternate until no edge changes; then every edge leads to its component's smallest node. The
+    number of steps grows with the logarithm of the graph's size. Loops and repeated edges do no harm.
+    """
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    current, before = cut_lineage(edges.where("a <> b").distinct()), None
+    while True:
+        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first()
+        if state == before:
+            break
+        before = state
+        current = cut_lineage(_small_star(_large_star(current)).where("a <> b").distinct())
+    labels = current.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
 def seller_edges(facts: DataFrame) -> DataFrame:
-    """Distinct (product_id, seller_id) pairs with a known seller."""
-    return facts.where(F.col("seller_id").isNotNull()).select("product_id", "seller_id").distinct()
+    """Each known seller of a product with the product's smallest one."""
+    pairs = facts.where(F.col("seller_id").isNotNull()).select("product_id", "seller_id").distinct()
+    least = pairs.groupBy("product_id").agg(F.min("seller_id").alias("b"))
+    return pairs.join(least, "product_id").select(F.col("seller_id").alias("a"), "b").distinct()
 
 
 def seller_components(facts: DataFrame) -> DataFrame:
     """One row per seller: the smallest seller id of its component and the component size."""
-    edges = cut_lineage(seller_edges(facts))
-    labels = cut_lineage(edges.select("seller_id").distinct().withColumn("component", F.col("seller_id")))
-    while True:
-        product_label = (edges.join(labels, "seller_id")
-                         .groupBy("product_id").agg(F.min("component").alias("product_component")))
-        proposed = (edges.join(product_label, "product_id")
-                    .groupBy("seller_id").agg(F.min("product_component").alias("proposed")))
-        updated = cut_lineage(
-            labels.join(proposed, "seller_id", "left")
-            .select("seller_id", F.least("component", F.coalesce("proposed", "component")).alias("component"),
-                    (F.col("proposed") < F.col("component")).alias("_changed")))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    labels = components(seller_edges(facts)).toDF("seller_id", "component")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("seller_id", "component", "size")

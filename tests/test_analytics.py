@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import components, modeling, trends
+from shelfwatch.session import cut_lineage
 from shelfwatch.operators.facts import price_facts
 from shelfwatch.plans import analytics, feed
 from shelfwatch.sources import messages as msg
@@ -55,6 +56,16 @@ def test_components_follow_chains(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
 
 
+def test_a_long_chain_of_sellers_needs_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: rounds.append(1) or cut_lineage(df))
+    order = [(i * 37) % 1000 for i in range(1000)]
+    rows = [(i, seller) for i, pair in enumerate(zip(order, order[1:])) for seller in pair]
+    found = components.seller_components(spark.createDataFrame(rows, "product_id long, seller_id long"))
+    assert {(r.component, r.size) for r in found.collect()} == {(0, 1000)}
+    assert len(rounds) < 20
+
+
 def test_forecast_matches_numpy_fit(facts):
     daily = {(r.seller_id, r.day): r.units for r in trends.daily_sales_by_seller(facts).collect()
              if r.seller_id is not None}
