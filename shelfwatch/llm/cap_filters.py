@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.graph import components
 from shelfwatch.llm.vectors import all_finite, matrix
+from shelfwatch.operators.components import components
 from shelfwatch.session import run_dir
 
 #: Independent codes, and filters of each that a vector passes on average.

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.graph import components
 from shelfwatch.llm.seeds import bits_of, noted, row_keys
 from shelfwatch.llm.words import SPACED_LOWER, mix, pieces, words
+from shelfwatch.operators.components import components
 from shelfwatch.session import run_dir
 
 BANDS, ROWS = 32, 5

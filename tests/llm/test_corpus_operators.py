@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from shelfwatch.llm import (bpe, classifier, decontaminate, fingerprints, near_duplicates, quality, queries, sequences,
                             substrings, suffixes, toxicity, url_terms)
-from shelfwatch.llm.graph import components
+from shelfwatch.operators.components import components
 from shelfwatch.session import run_dir
 
 ODD = [None, "", " \n\t", "one", "It's 12³ naïve ÉTÉ e\u0301!", "a\x1cb \u3000 c", "ha" * 3000, "<|endoftext|>x<|startoftext|> y",
