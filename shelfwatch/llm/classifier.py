@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.words import pieces
+from shelfwatch.llm.words import LARGE_PIECE_BYTES, pieces
 
 #: Hashed n-grams fall into so many bins.
 BINS = 1 << 20
@@ -102,7 +102,7 @@ def gram_sets(text: str | Column, grams: Grams) -> Column:
     @F.arrow_udf("array<int>")
     def sets(column: pa.Array) -> pa.Array:
         out = []
-        for _, piece in pieces(column):
+        for _, piece in pieces(column, LARGE_PIECE_BYTES):
             rows, bins = grams(piece)
             seen = np.unique(rows.astype(np.int64) * BINS + bins)
             offsets = np.searchsorted(seen, np.arange(len(piece) + 1) * BINS).astype(np.int32)
@@ -137,7 +137,7 @@ def score(docs: DataFrame, text: str | Column, model: Model, grams: Grams) -> Co
 
     @F.arrow_udf("double")
     def scores(column: pa.Array) -> pa.Array:
-        out = [shared.value.scores(shared.value.margins(*grams(p), len(p))) for _, p in pieces(column)]
+        out = [shared.value.scores(shared.value.margins(*grams(p), len(p))) for _, p in pieces(column, LARGE_PIECE_BYTES)]
         return pa.array(np.concatenate(out) if out else [], pa.float64())
 
     return scores(text)

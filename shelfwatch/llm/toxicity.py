@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.classifier import BINS
-from shelfwatch.llm.words import ALNUM_LOWER, SPACED_LOWER, Words, mix, pieces, powers, row_of, rows_bytes, words
+from shelfwatch.llm.words import LARGE_PIECE_BYTES, ALNUM_LOWER, SPACED_LOWER, Words, mix, pieces, powers, row_of, rows_bytes, words
 
 #: Letters that a digit or sign may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -60,7 +60,7 @@ def letter_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS**3, np.int64)
         for batch in batches:
-            for _, piece in pieces(batch.column(0)):
+            for _, piece in pieces(batch.column(0), LARGE_PIECE_BYTES):
                 data, bounds = rows_bytes(piece)
                 symbols = np.insert(_SYMBOL[data], bounds, 0)  # a text begins and ends with a break
                 runs = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
@@ -88,7 +88,7 @@ def frequent_words(docs: DataFrame, text_col: str = "text") -> list[bytes]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, piece in pieces(batch.column(0)):
+            for _, piece in pieces(batch.column(0), LARGE_PIECE_BYTES):
                 found = words(piece, ALNUM_LOWER)
                 row = row_of(found.first).astype(np.uint64)
                 _, own = np.unique(mix(found.hashes + row * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
