@@ -2,8 +2,8 @@
 
 Neighbouring windows that share a minimiser (the smallest hash of their
 ``GRAM``-word grams) travel as one packed string to the minimiser's bucket. There
-the strings come sorted by document and place, and each window is compared, word
-for word, with the windows that came before it.
+all windows are sorted by their words, so that equal ones lie side by side and the
+earliest of them can be told from the rest.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,41 @@ def _grams(column: pa.Array, gram: int) -> tuple[Words, np.ndarray]:
     return found, mix(grams)
 
 
+def window_numbers(words: np.ndarray, window: int) -> np.ndarray:
+    """A number for the ``window`` words from each place on, equal only where all the words are.
+
+    Runs of twice the length are numbered by sorting pairs of the numbers of their halves.
+    """
+    numbers, size = words.astype(np.int64), 1
+    while size < window and len(numbers):
+        step = min(size, window - size)  # the last two parts may overlap
+        pairs = numbers[:-step] * (numbers.max() + 1) + numbers[step:]
+        numbers, size = np.unique(pairs, return_inverse=True)[1], size + step
+    return numbers
+
+
+def _later_windows(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and start of each window in ``rows``, and whether an equal one starts earlier.
+
+    Rows have ``id``, ``start`` and ``words``, and rows with one id lie together.
+    """
+    split = pc.ascii_split_whitespace(rows["words"].view(pa.string()))
+    first = split.offsets.to_numpy().astype(np.int64)
+    counts = np.diff(first) - window + 1
+    row = np.repeat(np.arange(len(counts)), counts)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    words = split.values.dictionary_encode().indices.to_numpy()
+    numbers = window_numbers(words, window)[first[row] + at]
+    ids = rows["id"].dictionary_encode("encode").indices.to_numpy()
+    start = rows["start"].to_numpy()[row] + at
+    places = (np.cumsum(np.diff(ids, prepend=ids[:1]) != 0)[row] << 32) + start
+    order = np.argsort(numbers)
+    begins = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+    earliest = np.empty_like(places)
+    earliest[order] = np.repeat(np.minimum.reduceat(places[order], begins), np.diff(begins, append=len(order)))
+    return row, start, places > earliest
+
+
 def repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
                    name: str = "repeated") -> DataFrame:
     """Add the spans of words covered by a window that starts earlier as well.
@@ -68,25 +104,23 @@ def repeated_words(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
                     names=["seed", "id", "_key", "_check", "start", "words"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, seen = None, {}
+        held = None  # the last seed's rows so far, as far as they hold windows that no earlier row has
         for batch in batches:
-            out: list[tuple[int, int, int, int]] = []
-            for seed, doc, key, check, start, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                if seed != current:
-                    current, seen = seed, {}
-                parts = packed.split()
-                stop = -1  # of the span that is being marked
-                for i in range(len(parts) - window + 1):
-                    place = (doc, start + i)
-                    if seen.setdefault(b" ".join(parts[i : i + window]), place) != place:
-                        if start + i > stop:
-                            out.append((key, check, start + i, start + i + window))
-                        else:
-                            out[-1] = (*out[-1][:3], start + i + window)
-                        stop = start + i + window
-            columns = zip(*out) if out else ((), (), (), ())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
-                                  names=["_key", "_check", "start", "stop"])
+            if not batch.num_rows:
+                continue
+            old = held.num_rows if held is not None else 0
+            rows = pa.concat_batches([held, batch]) if old else batch
+            row, start, later = _later_windows(rows, window)
+            seeds = rows["seed"].to_numpy()
+            held = rows.take(pa.array(np.unique(row[~later & (seeds[row] == seeds[-1])])))
+            row, start = row[later & (row >= old)], start[later & (row >= old)]
+            # windows that overlap or touch make one span
+            fresh = (np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=0) > window)
+            begins = np.flatnonzero(fresh)
+            ends = np.append(begins[1:], len(row))[: len(begins)] - 1
+            found = rows.take(pa.array(row[begins]))
+            yield pa.record_batch([found["_key"], found["_check"], pa.array(start[begins].astype(np.int32)),
+                                   pa.array((start[ends] + window).astype(np.int32))], names=["_key", "_check", "start", "stop"])
 
     packed = docs.select(id_col, text_col, *row_keys(id_col, text_col)).mapInArrow(
         pack, f"seed long, id {kind}, _key long, _check int, start int, words binary")
