@@ -4,7 +4,9 @@ Very common terms say little about a document, and rare ones change with every
 edit. Only terms whose inverse document frequency lies in a band make up the
 lexicon. The lexicon is split at random into subsets; a document's distinct terms
 of each subset are sorted and hashed. Copies share all hashes, and edited copies
-share those of the subsets that the edit left alone.
+share those of the subsets that the edit left alone. Any larger edit of a long text
+touches all its subsets, so smaller ones, of which a long text has a term or two,
+are hashed as well.
 
 Each term is counted by itself. Only terms that enough documents have reach the
 lexicon, so its size is bounded by the mean number of terms per document, not by the
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 #: The lexicon is a hash table of so many lists.
 SLOTS = 1 << 14
 SUBSETS = 64
+#: Each subset is also hashed with only every 8th and every 64th of its terms, chosen by so many bits of their hash.
+THINNED_BITS = (0, 3, 6)
 #: The lowest hash of each subset: a term's subset is the highest six bits of its hash.
 _LOWEST = [k << 58 for k in range(-SUBSETS // 2, SUBSETS // 2)]
 #: The band, as shares of all documents that have a term: idf from ln(10) to ln(1000).
@@ -52,7 +56,15 @@ def _in_lexicon(lexicon: Column, term: Column) -> Column:
 
 
 def subset_hashes(terms: Column) -> Column:
-    """A 16-bit hash of each subset's terms; 0 where there are none."""
+    """A 16-bit hash of each subset's terms, whole and thinned; 0 where there are none."""
+    return F.concat(*(_level_hashes(_thinned(terms, bits)) for bits in THINNED_BITS))
+
+
+def _thinned(terms: Column, bits: int) -> Column:
+    return F.filter(terms, lambda h: h.bitwiseAND((1 << bits) - 1) == 0) if bits else terms
+
+
+def _level_hashes(terms: Column) -> Column:
     # among sorted terms, each subset's lowest hash marks where it begins
     marked = F.array_sort(F.concat(terms, F.array(*map(F.lit, _LOWEST))))
     joined = F.array_join(F.transform(marked, lambda h: F.when(

@@ -136,6 +136,36 @@ def test_repeated_words_equal_brute_force(spark, rows):
     assert Counter((r.doc_id, " ".join(re.findall(r"[^\x20\x09-\x0D]+", r.kept or ""))) for r in found) == expected
 
 
+def test_repeated_words_are_told_across_small_batches(spark):
+    # every text holds one of four passages around the same eight words, so that a bucket spans many batches
+    random.seed(5)
+    ends = [[f"{side}{k}x{i}" for i in range(14)] for k in range(2) for side in "ab"]
+    core = [f"core{i}" for i in range(8)]
+    texts = [[*random.choice(ends), *core, *random.choice(ends), f"own{i}"] for i in range(300)]
+    seen, expected = set(), {}
+    for i, own in enumerate(texts):
+        windows = [tuple(own[k : k + 20]) for k in range(len(own) - 19)]
+        gone = {k + j for k, w in enumerate(windows) if w in seen for j in range(20)}
+        seen.update(windows)
+        expected[i] = [w for k, w in enumerate(own) if k not in gone]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = substrings.repeated_words(docs).select("doc_id", substrings.kept_text("text", "repeated")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {i: t.split() for i, t in found} == expected
+
+
+def test_window_numbers_are_equal_only_for_equal_windows():
+    random.seed(6)
+    words = np.array([random.randrange(2) for _ in range(400)])
+    for window in (1, 2, 5, 8, 13):
+        numbers = substrings.window_numbers(words, window).tolist()
+        windows = [tuple(words[k : k + window].tolist()) for k in range(len(words) - window + 1)]
+        assert len(numbers) == len(windows) and len(set(zip(numbers, windows))) == len(set(numbers)) == len(set(windows))
+
+
 def test_repeated_bytes_equal_brute_force(spark, rows):
     size = 120
     texts = [(i, (t or "").encode()) for i, t in rows]
@@ -201,6 +231,20 @@ def test_fingerprints_are_alike_for_copies_and_small_edits(spark, data_root):
     assert means[0] == 1 and means[1] > 0.9 and means[2] < 0.2
 
 
+def test_half_edited_long_texts_stay_alike(spark):
+    # 40 long texts of 1,500 terms each; the second half of each is replaced by another's
+    random.seed(7)
+    terms = [f"term{i}" for i in range(15_000)]
+    texts = [random.sample(terms, 1500) for _ in range(40)]
+    rows = [(" ".join(a), " ".join(a[:750] + b[:750]), " ".join(b)) for a, b in zip(texts, texts[1:] + texts[:1])]
+    docs = spark.createDataFrame(rows, "text string, edited string, other string")
+    lexicon = fingerprints.lexicon(docs, least=0, most=0.5)
+    own, edited, other = (fingerprints.fingerprint(F.col(c), lexicon) for c in docs.columns)
+    found = docs.select(fingerprints.likeness(own, edited).alias("edited"), fingerprints.likeness(own, other).alias("other"))
+    assert found.where("edited > 0").count() >= 39
+    assert found.where("edited > other").count() >= 39
+
+
 def test_every_term_of_the_lexicon_counts_in_fingerprints(spark):
     docs = spark.createDataFrame([(f"term{i}",) for i in range(200)], "text string")
     lexicon = fingerprints.lexicon(docs, least=0, most=0.5)
