@@ -1,4 +1,4 @@
-"""What a price drop does to a product's sales."""
+"""A product's sales before and after a moment, such as a price drop."""
 
 from __future__ import annotations
 
@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.times import DAY, clock_micros
 
 
-def promotion_lift(facts: DataFrame, drops: DataFrame, days: int = 7) -> DataFrame:
-    """Per product, units sold in the ``days`` after its price drops against the days before.
+def sales_around(facts: DataFrame, days: int = 7) -> DataFrame:
+    """Units a product sold in the ``days`` up to each time ``at`` (microseconds) of its rows, and in those after.
 
-    A drop's own row counts what sold before it. Drops nearer than ``days`` to the product's first or last
-    row aren't measured. Sales are summed per time first, then over spans of time; a product's rows are
-    split into spans of ``days``, each with copies of its two neighbours, so that no task sorts them all.
+    Sales are summed per time first, then over spans of time; a product's rows are split into spans of
+    ``days``, each with copies of its two neighbours, so that no task sorts them all.
     """
     span = days * DAY
     sold = facts.groupBy("product_id", clock_micros(F.col("collected_at")).alias("at")).agg(
@@ -21,11 +20,21 @@ def promotion_lift(facts: DataFrame, drops: DataFrame, days: int = 7) -> DataFra
     home = F.floor(F.col("at") / span)
     parts = sold.withColumn("home", home).withColumn("part", F.explode(F.array(*[F.col("home") + k for k in (-1, 0, 1)])))
     near = Window.partitionBy("product_id", "part").orderBy("at")
-    sums = parts.select(
+    return parts.select(
         "product_id", "at", "home", "part", F.sum("units").over(near.rangeBetween(1 - span, 0)).alias("before"),
-        F.coalesce(F.sum("units").over(near.rangeBetween(1, span)), F.lit(0)).alias("after")).where("home = part")
-    ends = sold.groupBy("product_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    found = drops.select("product_id", clock_micros(F.col("to_time")).alias("at")).join(sums, ["product_id", "at"]).join(ends, "product_id")
+        F.coalesce(F.sum("units").over(near.rangeBetween(1, span)), F.lit(0)).alias("after")).where("home = part").drop("home", "part")
+
+
+def promotion_lift(facts: DataFrame, drops: DataFrame, days: int = 7) -> DataFrame:
+    """Per product, units sold in the ``days`` after its price drops against the days before.
+
+    A drop's own row counts what sold before it. Drops nearer than ``days`` to the product's first or last
+    row aren't measured.
+    """
+    span, time = days * DAY, clock_micros(F.col("collected_at"))
+    ends = facts.groupBy("product_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    found = drops.select("product_id", clock_micros(F.col("to_time")).alias("at")).join(
+        sales_around(facts, days), ["product_id", "at"]).join(ends, "product_id")
     measured = (F.col("first") <= F.col("at") - span) & (F.col("last") >= F.col("at") + span)
     total = lambda name: F.sum(F.when(measured, F.col(name)).otherwise(0)).cast("long").alias(f"units_{name}")
     lift = found.groupBy("product_id").agg(

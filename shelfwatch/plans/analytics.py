@@ -7,8 +7,9 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwatch.operators import components, discounts, modeling, offers, promotions, restatements, staging, trends
+from shelfwatch.operators import components, discounts, modeling, offers, price_levels, promotions, restatements, staging, trends
 from shelfwatch.operators.facts import price_facts
 from shelfwatch.sources.tables import listing_states, read_table
 
@@ -136,3 +137,22 @@ def daily_sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inflated_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discounted listings whose crossed-out price is above any price of the 30 days before."""
     return discounts.inflated_discounts(_facts(spark, tables_dir))
+
+
+def phone_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price level of the phones of each marketplace, which products that come and go don't move."""
+    def index(market: str) -> DataFrame:
+        levels = price_levels.price_index(price_facts(read_table(spark, tables_dir, market)))
+        return levels.select(F.lit(market).alias("market"), "*")
+
+    return index("listing_states").unionByName(index("market_offers"))
+
+
+def launch_price_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What new phones still cost of their launch price, by brand and weeks since launch."""
+    return price_levels.launch_price_decay(_facts(spark, tables_dir))
+
+
+def price_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sellers cut prices soon after which others."""
+    return offers.price_followers(seller_price_position(spark, tables_dir))

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import loads, marts, quality, staging
+from shelfwatch.operators import changes, loads, marts, quality, staging
 from shelfwatch.operators.facts import FACT_COLUMNS, price_facts, with_sales
 from shelfwatch.session import run_dir
 from shelfwatch.sources.history import open_history, read_history
@@ -132,3 +132,12 @@ def republish_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = published_rows(spark)
     rows = [(*table_name(name).split("."), before[name], after[name]) for name in RELATIONS]
     return spark.createDataFrame(rows, "schema string, relation string, rows_before bigint, rows_after bigint")
+
+
+def mart_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the models, load the messages, publish again, and write which mart rows are new or changed."""
+    out = run_dir(spark, "changes")
+    before = publish(open_history(spark, f"{out}/history", listing_states(spark, tables_dir)), f"{out}/models/version=1")
+    loads.load_messages(spark, listing_messages(spark, tables_dir), f"{out}/history", f"{out}/rejects")
+    after = publish(read_history(spark, f"{out}/history"), f"{out}/models/version=2")
+    return _write(changes.mart_changes(before, after), f"{out}/changes")
