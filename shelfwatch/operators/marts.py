@@ -69,14 +69,18 @@ def seller_totals(facts: DataFrame) -> DataFrame:
 
 
 def seller_scores(facts: DataFrame) -> DataFrame:
-    """Expected revenue per seller and its share of the best seller's.
+    """Expected revenue per seller and its share of the best seller's."""
+    return with_score(seller_totals(facts).withColumn(
+        "receita_esperada", F.col("total_sales_estimated").cast("double") * F.col("avg_price")))
+
+
+def with_score(totals: DataFrame) -> DataFrame:
+    """Add each row's share of the largest expected revenue.
 
     The global maximum is a one-row aggregate joined to every seller as a
     broadcast (its size is one row by construction), instead of an
     unpartitioned window that would pull all sellers into one task.
     """
-    totals = seller_totals(facts).withColumn(
-        "receita_esperada", F.col("total_sales_estimated").cast("double") * F.col("avg_price"))
     best = totals.agg(F.max("receita_esperada").alias("_best"))
     return (totals.crossJoin(F.broadcast(best))
             .withColumn("score_normalizado",

@@ -18,7 +18,7 @@ from shelfwatch.operators import changes, loads, marts, quality, staging
 from shelfwatch.operators.facts import FACT_COLUMNS, price_facts, with_sales
 from shelfwatch.session import run_dir
 from shelfwatch.sources.history import open_history, read_history
-from shelfwatch.sources.tables import listing_messages, listing_states
+from shelfwatch.sources.tables import listing_messages, listing_states, read_table
 
 # Published relation names, in publishing order.
 RELATIONS = ("stg_smartphones", "dim_sellers", "fct_smartphone_prices", "mart_sellers",
@@ -54,6 +54,25 @@ def publish(states: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     return published
 
 
+def publish_markets(histories: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write the six relations over several marketplaces, each with a column ``market``, and register them as views.
+
+    Ids of one marketplace mean nothing in another, so each is built by itself, into its own partition of the
+    relations. Only seller scores are set against the best seller of all marketplaces.
+    """
+    for market, states in histories.items():
+        _build(states, lambda df, name: _write(df, f"{out_dir}/{name}/market={market}"))
+    reader = next(iter(histories.values())).sparkSession.read
+    published = {}
+    for name in RELATIONS:
+        rows = reader.parquet(f"{out_dir}/{name}").drop("score_normalizado")
+        published[name] = rows.select("market", *[c for c in rows.columns if c != "market"])
+    published["mart_sellers"] = _write(marts.with_score(published["mart_sellers"]), f"{out_dir}/joint_scores")
+    for name, df in published.items():
+        df.createOrReplaceTempView(name)
+    return published
+
+
 def table_name(relation: str) -> str:
     """A published relation's name in the catalog, with its schema."""
     return f"{STAGING_SCHEMA if relation.startswith('stg_') else MARTS_SCHEMA}.{relation}"
@@ -141,3 +160,9 @@ def mart_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads.load_messages(spark, listing_messages(spark, tables_dir), f"{out}/history", f"{out}/rejects")
     after = publish(read_history(spark, f"{out}/history"), f"{out}/models/version=2")
     return _write(changes.mart_changes(before, after), f"{out}/changes")
+
+
+def publish_marketplaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the models over both marketplaces; returns the joint seller scores."""
+    histories = {name: read_table(spark, tables_dir, name) for name in ("listing_states", "market_offers")}
+    return publish_markets(histories, run_dir(spark, "markets"))["mart_sellers"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
@@ -149,3 +149,16 @@ def test_mart_changes_lead_from_the_first_version_to_the_second(spark, data_root
         rows = [r for r in found if r.relation == relation]
         assert len({r[key] for r in rows}) == len(rows)
         assert all((r.change == "changed") == (r[key] in known) == bool(r.changed_columns) for r in rows)
+
+
+def test_joint_models_equal_those_of_each_marketplace(spark, tables):
+    joint = models.publish_marketplaces(spark, tables).collect()
+    best = max(r.receita_esperada for r in joint if r.receita_esperada is not None)
+    assert all(r.score_normalizado == (None if r.receita_esperada is None else pytest.approx(r.receita_esperada / best)) for r in joint)
+    views = {name: spark.table(name).collect() for name in models.RELATIONS}
+    for market in ("listing_states", "market_offers"):
+        alone = models.publish(read_table(spark, tables, market), models.run_dir(spark, "test"))
+        for name, rows in views.items():
+            columns = [c for c in alone[name].columns if c != "score_normalizado"]
+            values = lambda rows: Counter(tuple(f"{r[c]:.9g}" if isinstance(r[c], float) else r[c] for c in columns) for r in rows)
+            assert values(r for r in rows if r.market == market) == values(alone[name].collect())
