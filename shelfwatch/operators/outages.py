@@ -33,7 +33,7 @@ def stockout_losses(observations: DataFrame, days: int = 7) -> DataFrame:
     latest = sales.agg(F.max(clock_micros(F.col("collected_at"))).alias("latest"))
     rate = sales_around(sales, days).select("product_id", "at", F.col("before").alias("sold"))
     found = outages.drop("before").withColumn("at", clock_micros(F.col("collected_at"))).join(
-        rate, ["product_id", "at"]).crossJoin(F.broadcast(latest))
+        rate.hint("merge"), ["product_id", "at"]).crossJoin(F.broadcast(latest))
     length = F.coalesce(clock_micros(F.col("ended_at")), "latest") - F.col("at")
     lost = length * F.col("sold") / F.lit(float(days * DAY))
     return found.select(

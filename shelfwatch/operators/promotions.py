@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import DAY, clock_micros
+from shelfwatch.operators.sequence import running_totals
 
 
 def sales_around(facts: DataFrame, days: int = 7) -> DataFrame:
     """Units a product sold in the ``days`` up to each time ``at`` (microseconds) of its rows, and in those after.
 
-    Sales are summed per time first, then over spans of time; a product's rows are split into spans of
-    ``days``, each with copies of its two neighbours, so that no task sorts them all.
+    Each time's units enter a running total and leave it ``days`` later, so the work grows with the
+    product's rows, however many of them lie within ``days``.
     """
-    span = days * DAY
+    span, at, units = days * DAY, F.col("at"), F.col("units")
     sold = facts.groupBy("product_id", clock_micros(F.col("collected_at")).alias("at")).agg(
         F.sum(F.coalesce("sales_estimated", F.lit(0))).cast("long").alias("units"))
-    home = F.floor(F.col("at") / span)
-    parts = sold.withColumn("home", home).withColumn("part", F.explode(F.array(*[F.col("home") + k for k in (-1, 0, 1)])))
-    near = Window.partitionBy("product_id", "part").orderBy("at")
-    return parts.select(
-        "product_id", "at", "home", "part", F.sum("units").over(near.rangeBetween(1 - span, 0)).alias("before"),
-        F.coalesce(F.sum("units").over(near.rangeBetween(1, span)), F.lit(0)).alias("after")).where("home = part").drop("home", "part")
+    steps = sold.where("at is not null").select("product_id", F.inline(F.array(*[
+        F.struct(time.alias("at"), F.lit(own).alias("own"), before.alias("before"), after.alias("after"))
+        for time, own, before, after in ((at, True, units, -units), (at + span, False, -units, F.lit(0)), (at - span, False, F.lit(0), units))])))
+    times = steps.groupBy("product_id", "at").agg(F.max("own").alias("own"), F.sum("before").alias("before"), F.sum("after").alias("after"))
+    return running_totals(times, ["product_id"], [at], F.floor(at / DAY), ["before", "after"]).where("own").drop("own")
 
 
 def promotion_lift(facts: DataFrame, drops: DataFrame, days: int = 7) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -29,3 +29,18 @@ def test_promotion_lift_equals_a_plain_loop(spark, data_root, tables):
     got = promotions.promotion_lift(facts, drops).collect()
     assert {r.product_id: [r.drops, r.measured, r.units_before, r.units_after] for r in got} == dict(expected)
     assert all((r.lift is None) == (r.units_before == 0) for r in got) and sum(r.measured for r in got) > 0
+
+
+def test_sales_around_keep_running_totals_for_a_product_seen_every_minute(spark):
+    """Rows made up for this test."""
+    start, week = datetime(2026, 1, 1), timedelta(days=7)
+    seen = [(start + timedelta(minutes=i * 97), i % 5) for i in range(400)] + [(start, 2), (start + week, None)]
+    facts = spark.createDataFrame([(1, at, sold) for at, sold in seen] + [(2, start, 9), (2, None, 4)],
+                                  "product_id long, collected_at timestamp_ntz, sales_estimated int")
+    found = promotions.sales_around(facts)
+    assert "RangeFrame" not in found._jdf.queryExecution().toString()  # such a frame adds up a whole week for every row
+    expected = {at: (sum(n or 0 for t, n in seen if at - week < t <= at), sum(n or 0 for t, n in seen if at < t <= at + week)) for at, _ in seen}
+    rows = found.collect()
+    zero = datetime(1970, 1, 1)
+    assert {zero + timedelta(microseconds=r["at"]): (r.before, r.after) for r in rows if r.product_id == 1} == expected
+    assert len(rows) == len(expected) + 1 and [(r.before, r.after) for r in rows if r.product_id == 2] == [(9, 0)]
