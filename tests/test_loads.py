@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import loads
 from shelfwatch.operators.facts import price_facts
 from shelfwatch.plans import feed, jobs
+from shelfwatch.schemas import MESSAGE_SCHEMA
+from shelfwatch.session import run_dir
 from shelfwatch.sources.history import read_history
 from shelfwatch.sources.tables import listing_messages, listing_states
+from shelfwatch.streaming import consumer
 
 
 def rows(df, cols):
@@ -85,3 +89,17 @@ def test_rehash_collapses_number_forms(spark, data_root):
     assert rehashed.count() == listing_states(spark, tables).select(*typed).distinct().count()
     assert rehashed.select("record_hash").distinct().count() == rehashed.count()
     assert rehashed.where(F.length("record_hash") != 64).count() == 0
+
+
+def test_a_micro_batch_with_copies_stores_and_rejects_each_message_once(spark):
+    """Messages made up for this test."""
+    noon = datetime(2026, 1, 10, 12)
+    whole = b'{"product_id": 1, "record_hash": "a", "collected_at": "2026-01-09T00:00:00"}'
+    rows = [(b"1", value, "listings", 0, i, noon, 0) for i, value in enumerate((whole, b"{", whole))] * 2
+    batch, out = spark.createDataFrame(rows, MESSAGE_SCHEMA), run_dir(spark, "test-copies")
+    valid, rejects = loads.split_batch(batch, distinct=False)
+    assert (valid.count(), rejects.count()) == (4, 1)
+    for number in (0, 1, 1):
+        consumer.ingest_batch(batch, number, f"{out}/history", f"{out}/rejects")
+    assert [r.offset for r in consumer.read_batches(spark, f"{out}/rejects").collect()] == [1]
+    assert [r.record_hash for r in read_history(spark, f"{out}/history").collect()] == ["a"]
