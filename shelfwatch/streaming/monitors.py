@@ -22,7 +22,7 @@ from shelfwatch.operators.sequence import neighbour_values
 from shelfwatch.session import cut_lineage
 from shelfwatch.sources import messages as msg
 from shelfwatch.streaming import ledger
-from shelfwatch.streaming.consumer import earlier_batches, first_unseen, write_batch
+from shelfwatch.streaming.consumer import earlier_batches, write_batch
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> StreamingQuery:
@@ -102,21 +102,20 @@ def price_alert_batch(batch: DataFrame, batch_id: int, alerts_path: str, priced_
     for a message replaces what earlier batches wrote (``read_alerts``).
     """
     spark, arrival = batch.sparkSession, F.struct(*msg.ARRIVAL)
-    text = F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256)), 256)
-    decoded = msg.decode_messages(batch.withColumn("text_digest", text), distinct=False, keep=("text_digest",))
-    priced = msg.valid_messages(decoded).where("price is not null").select(
-        "text_digest", "product_id", "price", "collected_at", *msg.ARRIVAL)
+    columns = ["product_id", "price", "collected_at", *msg.ARRIVAL]
+    decoded = msg.decode_messages(batch.withColumn("text_mark", msg.digest("key", "value")), distinct=False, keep=("text_mark",))
+    priced = cut_lineage(msg.valid_messages(decoded).where("price is not null").select("text_mark", *columns))
     earlier = earlier_batches(spark, priced_path, batch_id)
-    write_batch(first_unseen(msg.first_seen(priced, ["text_digest"]), earlier, ["text_digest"]), priced_path, batch_id)
+    write_batch(msg.first_unseen(priced, earlier, "text_mark"), priced_path, batch_id)
 
-    fresh = spark.read.parquet(f"{priced_path}/batch_id={batch_id}")
+    fresh = spark.read.parquet(f"{priced_path}/batch_id={batch_id}").select(columns)
     rows = fresh.withColumn("fresh", F.lit(True))
     if earlier is not None:
         begins = fresh.groupBy("product_id").agg(F.min(arrival).alias("begin"))
-        known = earlier.select(fresh.columns).join(begins, "product_id")
+        known = earlier.select(columns).join(begins, "product_id")
         before = known.where(arrival < F.col("begin")).groupBy("product_id").agg(
-            F.max_by(F.struct(*fresh.columns), arrival).alias("row")).select("row.*")
-        since = known.where(arrival >= F.col("begin")).select(fresh.columns)
+            F.max_by(F.struct(*columns), arrival).alias("row")).select("row.*")
+        since = known.where(arrival >= F.col("begin")).select(columns)
         rows = rows.unionByName(before.unionByName(since).withColumn("fresh", F.lit(False)))
     compared = neighbour_values(rows, ["product_id"], [F.col(c) for c in msg.ARRIVAL], clock_hour(F.col("timestamp")),
                                 ["price", "fresh"], names={"price": "old_price", "fresh": "after_fresh"}, order_key=arrival)

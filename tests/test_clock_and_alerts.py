@@ -52,3 +52,5 @@ def test_price_alerts_pass_over_copies_and_place_late_messages(spark, tmp_path):
     assert alerts() == [(3, 10, 12), (6, 12, 11), (7, 11, 15)]
     batch(3, (2, 9, 12.0))  # read late, and the change to 12 came with it
     assert alerts() == [(2, 10, 12), (6, 12, 11), (7, 11, 15)]
+    # what tells copies apart stays short, since every batch is compared with all earlier ones
+    assert {len(r.text_mark) for r in spark.read.parquet(f"{tmp_path}/priced").collect()} == {16}
