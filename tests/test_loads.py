@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.operators import loads
 from shelfwatch.operators.facts import price_facts
 from shelfwatch.plans import feed, jobs
-from shelfwatch.schemas import MESSAGE_SCHEMA
+from shelfwatch.schemas import HISTORY_SCHEMA, MESSAGE_SCHEMA
 from shelfwatch.session import run_dir
-from shelfwatch.sources.history import read_history
+from shelfwatch.sources.history import new_states, read_history
 from shelfwatch.sources.tables import listing_messages, listing_states
 from shelfwatch.streaming import consumer
 
@@ -103,3 +105,17 @@ def test_a_micro_batch_with_copies_stores_and_rejects_each_message_once(spark):
         consumer.ingest_batch(batch, number, f"{out}/history", f"{out}/rejects")
     assert [r.offset for r in consumer.read_batches(spark, f"{out}/rejects").collect()] == [1]
     assert [r.record_hash for r in read_history(spark, f"{out}/history").collect()] == ["a"]
+
+
+def test_new_states_are_the_first_of_their_key_and_shuffle_no_stored_text(spark):
+    def rows(*values):  # (product, digest, minute of collection), made up for this test
+        fields = [f for f in HISTORY_SCHEMA if f.name != "inserted_at"]
+        made = [{"product_id": p, "record_hash": h, "collected_at": datetime(2026, 1, 1, 0, m)} for p, h, m in values]
+        return spark.createDataFrame([tuple(r.get(f.name) for f in fields) for r in made], StructType(fields))
+
+    batch, stored = rows((1, "a", 5), (1, "a", 3), (1, "b", 4), (2, "a", 7), (11, "a", 1)), rows((1, "b", 1), (1, "1a", 1))
+    fresh = new_states(batch, stored, order=("collected_at",))
+    assert sorted((r.product_id, r.record_hash, r.collected_at.minute) for r in fresh.collect()) == [(1, "a", 3), (2, "a", 7), (11, "a", 1)]
+    plan = fresh._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("record_hash#" in columns for columns in shuffled)
