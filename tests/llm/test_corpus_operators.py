@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from shelfwatch.llm import (bpe, classifier, decontaminate, fingerprints, near_duplicates, quality, queries, sequences,
                             substrings, suffixes, toxicity, url_terms)
+from shelfwatch.llm.words import PIECE_BYTES
 from shelfwatch.operators.components import components
 from shelfwatch.session import run_dir
 
@@ -310,6 +311,17 @@ def test_held_out_accuracy(spark, data_root, query, label, least):
     assert found.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_scores_read_texts_in_small_pieces(spark):
+    def counted(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        assert column.nbytes < 2 * PIECE_BYTES
+        return quality.shape_grams(column)
+
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("A few words. "), 300).alias("text")).coalesce(1)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    model = classifier.train(docs, labels, counted)
+    assert docs.select(classifier.score(docs, "text", model, counted).alias("score")).where("score between 0 and 1").count() == 500
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).count() == 0
