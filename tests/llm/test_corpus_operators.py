@@ -212,6 +212,17 @@ def test_benchmark_hits_equal_brute_force_in_one_and_many_blocks(spark, rows):
         assert Counter((a, b, c, tuple(d), " ".join(find(e))) for a, b, c, d, e in found.collect()) == expected
 
 
+def test_hits_are_removed_in_the_process_that_finds_them(spark):
+    """Each further Python step of a task has a process of its own, which keeps its memory."""
+    docs = spark.createDataFrame([(1, "Keep this. One two, three! And this."), (2, "Nothing  here"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    hits = docs.withColumn("hits", decontaminate.benchmark_hits("text", items))
+    rest = hits.where(decontaminate.n_hit(F.col("hits")) < 5).select("doc_id", decontaminate.remove_hits("text", F.col("hits")))
+    assert dict(map(tuple, rest.collect())) == {1: "Keep this. And this.", 2: "Nothing  here", 3: ""}
+    plan = rest._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("ArrowEvalPython", plan)) == 1
+
+
 def test_next_text_follows_descending_ids(spark):
     rows = [(i * i * 40_000, f"text {i}") for i in range(40)] + [(3, "a"), (4, "b")]
     found = {r.id: r.next.text for r in fingerprints.with_next_text(
