stockout_losses: shuffle only the rows that can change an outage

Symptom: stockout_losses shuffled several times more data than the messages and states it reads.
Evidence: over 621,230 messages and 275,708 states, 444 MB were written to shuffles. The largest part was whole messages, shuffled to drop re-sent copies that change no loss. Then every observation was compared and counted again, though most have the same stock as the one before.
Fix: read messages without dropping copies first, compare only stocks that cross 0 or follow an unknown one, and total only sales and possible starts of outages. sales_around no longer groups its steps by time before it totals them, which promotion_lift uses too.
Effect: at 1 GB of input CPU 2067 -> 1668 s, shuffle 5.17 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.69 GB, longest task 52 -> 83 s, peak JVM execution memory of a task 386 -> 218 MB; at 6 GB of input CPU 8783 -> 6346 s, shuffle 31.20 -> 10.67 GB, spill 3.01 -> 0.00 GB, read 4.27 -> 4.16 GB, longest task 71 -> 104 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 1861 -> 1348 s, shuffle 5.17 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.69 GB, longest task 40 -> 58 s, peak JVM execution memory of a task 386 -> 218 MB.

@@ -21,17 +21,21 @@ def stockout_losses(observations: DataFrame, days: int = 7) -> DataFrame:
     are passed over. An outage that hasn't ended lasts until the latest observation. Repeated observations change nothing.
     """
     sales = cut_lineage(with_sales(drop_accessories(observations)).select(
-        "product_id", "sales_estimated", *[name for name, _ in PRODUCT_ORDER]))
+        "product_id", "prev_stock", "sales_estimated", *[name for name, _ in PRODUCT_ORDER]))
 
     def neighbour(rows: DataFrame, column: str, direction: str, name: str) -> DataFrame:
         return neighbour_values(rows, ["product_id"], product_order(), time_chunk(), [column], direction, {column: name}, order_key())
 
+    # a stock that stays above 0, or stays at 0, starts and ends nothing, so only the others are compared
+    moved = sales.where("stock is not null and (prev_stock is null or (stock > 0) <> (prev_stock > 0))")
     # selling out and coming back take turns, so an outage ends at the next turn
-    turns = neighbour(sales.where("stock is not null"), "stock", "previous", "before").where(
+    turns = neighbour(moved, "stock", "previous", "before").where(
         "(stock = 0 and before > 0) or (stock > 0 and before <= 0)")
     outages = neighbour(turns, "collected_at", "next", "ended_at").where("stock = 0")
     latest = sales.agg(F.max(clock_micros(F.col("collected_at"))).alias("latest"))
-    rate = sales_around(sales, days).select("product_id", "at", F.col("before").alias("sold"))
+    # besides sales, only times at which an outage may start matter; without a sale it follows an unknown stock
+    counted = sales.where("sales_estimated > 0 or (stock = 0 and prev_stock is null)")
+    rate = sales_around(counted, days).select("product_id", "at", F.col("before").alias("sold"))
     found = outages.drop("before").withColumn("at", clock_micros(F.col("collected_at"))).join(
         rate.hint("merge"), ["product_id", "at"]).crossJoin(F.broadcast(latest))
     length = F.coalesce(clock_micros(F.col("ended_at")), "latest") - F.col("at")

@@ -21,8 +21,8 @@ def sales_around(facts: DataFrame, days: int = 7) -> DataFrame:
     steps = sold.where("at is not null").select("product_id", F.inline(F.array(*[
         F.struct(time.alias("at"), F.lit(own).alias("own"), before.alias("before"), after.alias("after"))
         for time, own, before, after in ((at, True, units, -units), (at + span, False, -units, F.lit(0)), (at - span, False, F.lit(0), units))])))
-    times = steps.groupBy("product_id", "at").agg(F.max("own").alias("own"), F.sum("before").alias("before"), F.sum("after").alias("after"))
-    return running_totals(times, ["product_id"], [at], F.floor(at / DAY), ["before", "after"]).where("own").drop("own")
+    # of steps at one time its own comes last, so its total holds them all
+    return running_totals(steps, ["product_id"], [at, F.col("own")], F.floor(at / DAY), ["before", "after"]).where("own").drop("own")
 
 
 def promotion_lift(facts: DataFrame, drops: DataFrame, days: int = 7) -> DataFrame:

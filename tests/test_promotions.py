@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -39,6 +40,7 @@ def test_sales_around_keep_running_totals_for_a_product_seen_every_minute(spark)
                                   "product_id long, collected_at timestamp_ntz, sales_estimated int")
     found = promotions.sales_around(facts)
     assert "RangeFrame" not in found._jdf.queryExecution().toString()  # such a frame adds up a whole week for every row
+    assert not re.search(r"Exchange hashpartitioning\(product_id#\w+, at#", found._jdf.queryExecution().toString())  # steps aren't grouped by time first
     expected = {at: (sum(n or 0 for t, n in seen if at - week < t <= at), sum(n or 0 for t, n in seen if at < t <= at + week)) for at, _ in seen}
     rows = found.collect()
     zero = datetime(1970, 1, 1)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import statistics
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -131,6 +132,31 @@ def test_outages_of_history_and_feed(spark, data_root):
     assert by_start(feed.stockout_losses(spark, tables)) == plain_outages(rows)
 
 
+def test_outages_compare_only_rows_that_can_change_them(spark, monkeypatch):
+    """Rows made up for this test: a stock seen every hour, mostly unchanged, and at times unknown."""
+    stocks = [5] * 40 + [3, None, 0, 0, None, 0] + [0] * 40 + [None, 2, None, None, 0, None]
+    seen = [{"product_id": 1, "record_hash": str(i), "title": "Celular", "stock": stock, "price": Decimal(9), "seller_id": 4,
+             "collected_at": datetime(2026, 1, 1) + timedelta(hours=i)} for i, stock in enumerate(stocks)]
+    full = [{f.name: r.get(f.name) for f in HISTORY_SCHEMA} for r in seen]
+    states, read = spark.createDataFrame([tuple(r.values()) for r in full], HISTORY_SCHEMA), []
+
+    def counted(step):
+        return lambda rows, *args: read.append(rows.count()) or step(rows, *args)
+
+    for name in ("neighbour_values", "sales_around"):
+        monkeypatch.setattr(outages, name, counted(getattr(outages, name)))
+    found = by_start(outages.stockout_losses(states))
+    assert found == plain_outages(full) and len(found) == 2
+    assert max(read) < 10
+
+
+def test_outages_read_the_feed_without_shuffling_its_messages(spark, data_root, monkeypatch):
+    plans, cut = [], feed.cut_lineage
+    monkeypatch.setattr(feed, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().toString()) or cut(df))
+    feed.stockout_losses(spark, f"{data_root}/odd")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_changed_rows_tell_null_keys_and_near_doubles(spark):
     kind = "id long, b double, a string"
     old = spark.createDataFrame([(None, 1.0, "x"), (1, 1.0, None), (2, 3.0, "y"), (3, None, "z"), (4, 0.0, "w")], kind)
