@@ -44,9 +44,13 @@ def _run_partials(stream: DataFrame, partials: Callable[[DataFrame], DataFrame],
 # ---- hourly collection metrics -------------------------------------------------
 
 def metrics_partials(batch: DataFrame) -> DataFrame:
-    """Per (collection hour, product): messages, price sum, priced count, min, max."""
-    valid, _ = split_batch(batch)
-    return valid.groupBy(clock_hour(F.col("collected_at")).alias("window_start"), "product_id").agg(
+    """Per (collection hour, product): messages, price sum, priced count, min, max.
+
+    Copies are dropped once the messages are decoded, when only short fields are left to shuffle.
+    """
+    valid, _ = split_batch(batch, distinct=False)
+    once = valid.dropDuplicates(["partition", "offset"])
+    return once.groupBy(clock_hour(F.col("collected_at")).alias("window_start"), "product_id").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("price").alias("price_sum"),
         F.count("price").alias("priced"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
 

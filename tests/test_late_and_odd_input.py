@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import modeling, trends
+from shelfwatch.operators import loads, modeling, trends
 from shelfwatch.schemas import MESSAGE_SCHEMA
 from shelfwatch.session import run_dir
 from shelfwatch.sources import messages as msg
@@ -32,6 +32,23 @@ def test_a_partition_three_hours_behind_loses_nothing(spark):
     assert {r["partition"]: r.messages for r in volume.collect()} == {0: 2, 1: 7}
 
 
+def test_hourly_metrics_count_copies_once_and_shuffle_values_once(spark, monkeypatch):
+    """Messages made up for this test: 0 comes twice in one batch and again in the next, 2 has no price, 3 is refused."""
+    def listing(offset, price):
+        return message(f'{{"product_id": {offset}, "record_hash": "a", "collected_at": "2026-01-10T12:0{offset}:00", "price": {price}}}', offset)
+
+    out, plans = run_dir(spark, "test-metrics"), []
+    for module in (monitors, loads):
+        cut = module.cut_lineage
+        monkeypatch.setattr(module, "cut_lineage", lambda df, cut=cut: plans.append(df._jdf.queryExecution().toString()) or cut(df))
+    for rows in ([listing(0, 5), listing(0, 5), listing(1, 7)], [listing(0, 5), listing(2, "null"), message("{}", 3), listing(2, "null")]):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/topic")
+        monitors.collection_metrics(spark, read_topic(spark, f"{out}/topic"), f"{out}/partials", f"{out}/checkpoint").awaitTermination()
+    found = monitors.merge_collection_metrics(consumer.read_batches(spark, f"{out}/partials")).collect()
+    assert [tuple(r) for r in found] == [(NOON, 3, 3, 6.0, Decimal(5), Decimal(7))]
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [True, False] * 2  # new messages are told apart, then decoded
+
+
 def test_two_publishes_have_different_offsets(spark):
     topic = f"{run_dir(spark, 'test-topic')}/topic"
     for text in ("a", "b"):
